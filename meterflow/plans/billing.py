@@ -15,6 +15,7 @@ tables an uninterrupted run would have.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -114,12 +115,12 @@ class TableLog(ReadingLog):
 
 @dataclass
 class RunSummary:
-    """What one run did: its floored window and the recording hours it restated."""
+    """What one run did: the recording hours it restated and its floored window."""
 
-    start_label: str
-    end_label: str
     hours: list[str] = field(default_factory=list)
     rejected: bool = False
+    start_label: str | None = None
+    end_label: str | None = None
 
     @property
     def empty(self) -> bool:
@@ -140,9 +141,15 @@ def _write_quarantine(classified: DataFrame, store: BillingStore) -> None:
     tables.write_partitioned(rejects, store.quarantine, "overwrite", "ingestion_hour")
 
 
-def add_to_ledger(spark: SparkSession, store: BillingStore, admitted: DataFrame, hours: list[str]) -> None:
-    """Stage 1: deduplicate the window's admitted readings and append the unseen ones."""
-    batch = dedup_readings(admitted, ["record_id"]).select(*LEDGER_COLUMNS)
+def add_to_ledger(
+    spark: SparkSession,
+    store: BillingStore,
+    admitted: DataFrame,
+    hours: list[str],
+    keys: Sequence[str] = ("record_id",),
+) -> None:
+    """Stage 1: deduplicate admitted readings by ``keys`` and append the unseen ones."""
+    batch = dedup_readings(admitted, keys).select(*LEDGER_COLUMNS)
     tables.insert_missing(spark, batch, store.ledger, LEDGER_SCHEMA, hours)
 
 
@@ -167,21 +174,20 @@ def restate_month_to_date(spark: SparkSession, store: BillingStore, lo: str, hi:
     tables.replace_range(spark, restated, store.cumulative, CUMULATIVE_SCHEMA, lo, horizon)
 
 
-def run_window(
+def process_deliveries(
     spark: SparkSession,
     store: BillingStore,
-    log: ReadingLog,
-    start: datetime | str,
-    end: datetime | str,
+    deliveries: DataFrame,
+    keys: Sequence[str] = ("record_id",),
 ) -> RunSummary:
-    """Process the ingestion hours ``floor(start) <= h < floor(end)`` into the stored tables.
+    """Quarantine, deduplicate, store and restate one batch of deliveries.
 
-    Raises ``ValueError`` when the window ends before it starts. A window
-    without admitted readings returns early and changes no stored row.
+    ``keys`` identifies a reading within the batch: ``record_id`` for a
+    window run, the ledger key for stream batches, whose result must not
+    depend on where the stream was cut into batches.
     """
-    start_label, end_label = window_labels(start, end)
     classified = (
-        with_reject_reason(log.window(start_label, end_label))
+        with_reject_reason(deliveries)
         .withColumn("recording_hour", hour_label(F.col("recording_time")))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -195,16 +201,35 @@ def run_window(
             .distinct()
             .collect()
         )
-        hours = sorted(r.h for r in seen if not r.refused)
-        summary = RunSummary(start_label, end_label, hours, any(r.refused for r in seen))
+        summary = RunSummary(
+            hours=sorted(r.h for r in seen if not r.refused), rejected=any(r.refused for r in seen)
+        )
         if summary.rejected:
             _write_quarantine(classified, store)
         if summary.empty:
             return summary
         admitted = classified.where(F.col("reason").isNull()).drop("reason", "source_file")
-        add_to_ledger(spark, store, admitted, hours)
-        restate_hourly(spark, store, hours)
-        restate_month_to_date(spark, store, hours[0], hours[-1])
+        add_to_ledger(spark, store, admitted, summary.hours, keys)
+        restate_hourly(spark, store, summary.hours)
+        restate_month_to_date(spark, store, summary.hours[0], summary.hours[-1])
         return summary
     finally:
         classified.unpersist()
+
+
+def run_window(
+    spark: SparkSession,
+    store: BillingStore,
+    log: ReadingLog,
+    start: datetime | str,
+    end: datetime | str,
+) -> RunSummary:
+    """Process the ingestion hours ``floor(start) <= h < floor(end)`` into the stored tables.
+
+    Raises ``ValueError`` when the window ends before it starts. A window
+    without admitted readings returns early and changes no stored row.
+    """
+    start_label, end_label = window_labels(start, end)
+    summary = process_deliveries(spark, store, log.window(start_label, end_label))
+    summary.start_label, summary.end_label = start_label, end_label
+    return summary

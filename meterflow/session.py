@@ -9,12 +9,19 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC so hour labels and month boundaries are UTC ones.
-
-    Without this, a daylight-saving change makes two hours share a label and
-    a 7-day lateness bound 167 or 169 hours long.
+    """Settings the jobs depend on.
+
+    The session is pinned to UTC so hour labels and month boundaries are UTC
+    ones; otherwise a daylight-saving change makes two hours share a label
+    and a 7-day lateness bound 167 or 169 hours long. Adaptive execution may
+    coalesce shuffle partitions down to 16 KB instead of 1 MB, so that writes
+    of many small hour partitions keep their parallelism. A local session
+    lists table folders on the driver instead of launching a listing job.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB")
+    if spark.sparkContext.master.startswith("local"):
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     return spark
 
 

@@ -10,12 +10,14 @@ recovered by running the same window again.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterflow.functions import hour_labels_between
 from meterflow.model import LEDGER_KEY
 from meterflow.operators.ledger import unseen_readings
 
@@ -56,6 +58,8 @@ def read_hours(
     The bounds are literals on the partition column, so only the folders in
     the range are listed and read.
     """
+    if lo is not None and hi is not None and column == HOUR and len(lo) == len(hi) == 13:
+        return read_hour_set(spark, path, schema, hour_labels_between(lo, _next_hour(hi)), column)
     df = read_table(spark, path, schema)
     if lo is not None:
         df = df.where(F.col(column) >= lo)
@@ -64,11 +68,28 @@ def read_hours(
     return df
 
 
+def _next_hour(label: str) -> str:
+    return (datetime.strptime(label, "%Y-%m-%d-%H") + timedelta(hours=1)).strftime("%Y-%m-%d-%H")
+
+
 def read_hour_set(
     spark: SparkSession, path: str, schema: StructType, hours: Iterable[str], column: str = HOUR
 ) -> DataFrame:
-    """Stored rows of the given hour partitions only."""
-    return read_table(spark, path, schema).where(F.col(column).isin(list(hours)))
+    """Stored rows of the given hour partitions only.
+
+    The folders are named in a glob, so only they are listed; the rest of the
+    table's history is never touched. Hours with no folder are skipped.
+    """
+    hours = sorted(set(hours))
+    if not hours:
+        return spark.createDataFrame([], schema)
+    pattern = f"{path}/{column}={{{','.join(hours)}}}"
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(pattern)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def _laid_out(df: DataFrame, column: str) -> DataFrame:
