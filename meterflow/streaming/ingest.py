@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from meterflow.functions import exact_sum, hour_label, month_of
-from meterflow.model import LEDGER_KEY, RAW_SCHEMA, STREAM_WATERMARK
+from meterflow.model import LEDGER_KEY, STREAM_WATERMARK
 from meterflow.operators.admission import admitted, with_recording_hour, with_reject_reason
 from meterflow.operators.ledger import dedup_readings
 from meterflow.plans.billing import BillingStore, process_deliveries
 from meterflow.sources import tables
+from meterflow.sources.jsonl import LANDED_SCHEMA, with_source_file
 
 WATERMARK_DELAY = timedelta(hours=int(STREAM_WATERMARK.split()[0]))
 
@@ -63,10 +64,10 @@ def reading_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     ``ingestion_hour`` is the last field of the schema, so partition values
     are taken from the folder names even when the stream starts on an empty log.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA).option("basePath", root)
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("basePath", root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(root).withColumn("source_file", F.col("_metadata.file_name"))
+    return with_source_file(reader.json(root))
 
 
 def run_available(
