@@ -171,7 +171,10 @@ def restate_month_to_date(spark: SparkSession, store: BillingStore, lo: str, hi:
     restated = month_to_date(month_context(hourly, lo, hi).drop("usage_month")).where(
         F.col("recording_hour") >= lo
     )
-    tables.replace_range(spark, restated, store.cumulative, CUMULATIVE_SCHEMA, lo, horizon)
+    # Every stored month-to-date hour in the range has an hourly row, since the
+    # hourly table never loses an hour, so replacing the hours restated here
+    # leaves no stale hour behind.
+    tables.replace_partitions(spark, restated, store.cumulative, CUMULATIVE_SCHEMA)
 
 
 def process_deliveries(
