@@ -190,10 +190,10 @@ SELECT p.ingestion_hour, CAST(COALESCE(c.times_covered, 0) AS BIGINT) AS times_c
 FROM per_hour p LEFT JOIN cover c USING (ingestion_hour)"""
 )
 
-REPLAYED_SCHEDULE_USAGE_SQL = (
-    _BATCH
-    + """
-, accepted AS (SELECT * FROM run_windows WHERE window_end >= window_start),
+def _replayed_ledger(windows: str) -> str:
+    """Ledger left by running the windows of relation ``windows`` in run_id order."""
+    return f"""
+, accepted AS (SELECT * FROM {windows} WHERE window_end >= window_start),
 run_hours AS (
   SELECT run_id, strftime(h AT TIME ZONE 'UTC', '%Y-%m-%d-%H') AS ingestion_hour
   FROM accepted, LATERAL (SELECT unnest(generate_series(
@@ -214,7 +214,39 @@ run_hours AS (
   UNION ALL
   SELECT meter_id, customer_id, recording_time, usage_gallons, record_id, recording_hour
   FROM first_stored f ANTI JOIN usage_ledger l USING (recording_hour, record_id)
-),"""
+)"""
+
+
+REPLAYED_SCHEDULE_USAGE_SQL = _BATCH + _replayed_ledger("run_windows") + "," + _usage("replayed")
+
+# Two runs of one window each over the same interval, then two of another.
+RERUN_LEDGER_SQL = (
+    _BATCH
+    + """
+, rerun_windows AS (
+  SELECT * FROM (VALUES
+    (1, TIMESTAMPTZ '2025-11-17 00:00:00+00', TIMESTAMPTZ '2025-12-17 00:00:00+00'),
+    (2, TIMESTAMPTZ '2025-11-17 00:00:00+00', TIMESTAMPTZ '2025-12-17 00:00:00+00'),
+    (3, TIMESTAMPTZ '2025-12-10 00:00:00+00', TIMESTAMPTZ '2026-01-20 00:00:00+00'),
+    (4, TIMESTAMPTZ '2025-12-10 00:00:00+00', TIMESTAMPTZ '2026-01-20 00:00:00+00'))
+    AS w(run_id, window_start, window_end)
+)"""
+    + _replayed_ledger("rerun_windows")
+    + "\nSELECT * FROM replayed"
+)
+
+# One-day windows from the first to the last day holding a parsing label.
+BACKFILL_BY_DAY_USAGE_SQL = (
+    _BATCH
+    + """
+, days AS (
+  SELECT CAST(d AS TIMESTAMPTZ) AS window_start, CAST(d + INTERVAL 1 DAY AS TIMESTAMPTZ) AS window_end,
+         row_number() OVER (ORDER BY d) AS run_id
+  FROM (SELECT unnest(generate_series(date_trunc('day', min(t)), date_trunc('day', max(t)), INTERVAL 1 DAY)) AS d
+        FROM raw WHERE t IS NOT NULL)
+)"""
+    + _replayed_ledger("days")
+    + ","
     + _usage("replayed")
 )
 
@@ -232,3 +264,295 @@ STREAM_LEDGER_USAGE_SQL = (
 ),"""
     + _usage("streamed")
 )
+
+
+INGESTION_WINDOW_SQL = """
+SELECT meter_id, customer_id, recording_time, usage_gallons, record_id, ingestion_hour, source_file
+FROM meter_readings WHERE ingestion_hour >= '2025-12-01-10' AND ingestion_hour < '2025-12-03-12'"""
+
+INGESTION_TIME_SQL = _BATCH + "\nSELECT record_id, ingestion_hour, t AS ingestion_time FROM raw"
+
+NOT_TOO_LATE_SQL = (
+    _BATCH
+    + """
+SELECT meter_id, customer_id, recording_time, usage_gallons, record_id, ingestion_hour, source_file
+FROM raw WHERE t IS NOT NULL AND rt >= t - INTERVAL 7 DAY"""
+)
+
+NOT_FUTURE_SQL = (
+    _BATCH
+    + """
+SELECT meter_id, customer_id, recording_time, usage_gallons, record_id, ingestion_hour, source_file
+FROM raw WHERE t IS NOT NULL AND rt <= t + INTERVAL 65 MINUTE"""
+)
+
+RECORDING_HOUR_LABELS_SQL = (
+    _BATCH
+    + """
+SELECT meter_id, customer_id, recording_time, usage_gallons, record_id, ingestion_hour,
+       strftime(rt, '%Y-%m-%d-%H') AS recording_hour
+FROM raw"""
+)
+
+CONFLICTING_RETRIES_SQL = (
+    _BATCH
+    + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY ingestion_hour, recording_time,
+            usage_gallons, customer_id, meter_id NULLS FIRST) AS rn
+  FROM admitted
+)
+SELECT record_id, count(*) AS deliveries,
+       count(DISTINCT (COALESCE(meter_id, chr(0)) || chr(1) || customer_id || chr(1)
+                       || CAST(recording_time AS VARCHAR) || chr(1) || CAST(usage_gallons AS VARCHAR))) AS versions,
+       max(CASE WHEN rn = 1 THEN recording_time END) AS kept_recording_time,
+       max(CASE WHEN rn = 1 THEN usage_gallons END) AS kept_usage_gallons,
+       min(usage_gallons) AS min_usage_gallons, max(usage_gallons) AS max_usage_gallons
+FROM ranked GROUP BY record_id HAVING versions > 1"""
+)
+
+REUSED_RECORD_IDS_SQL = (
+    _BATCH
+    + """
+, uses AS (
+  SELECT record_id, recording_hour, false AS stored FROM admitted
+  UNION ALL SELECT record_id, recording_hour, true FROM usage_ledger
+)
+SELECT record_id, count(DISTINCT recording_hour) AS hours, min(recording_hour) AS first_hour,
+       max(recording_hour) AS last_hour, bool_or(stored) AS in_ledger
+FROM uses GROUP BY record_id HAVING count(DISTINCT recording_hour) >= 2"""
+)
+
+METER_CLOCK_DRIFT_SQL = (
+    _BATCH
+    + """
+, drift AS (
+  SELECT meter_id, customer_id,
+         (epoch_us(rt) - epoch_us(t)) / 60000000.0 - 60 AS ahead
+  FROM raw WHERE meter_id IS NOT NULL AND recording_time IS NOT NULL AND t IS NOT NULL
+)
+SELECT meter_id, min(customer_id) AS customer_id, count(*) FILTER (WHERE ahead > 0) AS ahead_rows,
+       count(*) FILTER (WHERE ahead > 5) AS refused_rows, max(ahead) AS max_ahead_minutes
+FROM drift GROUP BY meter_id HAVING count(*) FILTER (WHERE ahead > 0) > 0"""
+)
+
+CUSTOMER_ID_VARIANTS_SQL = """
+WITH ids AS (
+  SELECT customer_id FROM meter_readings WHERE customer_id IS NOT NULL
+  UNION ALL SELECT customer_id FROM usage_ledger WHERE customer_id IS NOT NULL
+)
+SELECT upper(regexp_replace(customer_id, '^\\s+|\\s+$', '', 'g')) AS canonical_id,
+       count(DISTINCT customer_id) AS variants, count(*) AS rows
+FROM ids GROUP BY 1 HAVING count(DISTINCT customer_id) >= 2"""
+
+IGNORED_CORRECTIONS_SQL = (
+    _BATCH
+    + """
+SELECT b.recording_hour, b.record_id, l.customer_id, l.usage_gallons AS stored_usage_gallons,
+       b.usage_gallons AS sent_usage_gallons
+FROM batch b JOIN usage_ledger l USING (recording_hour, record_id)
+WHERE b.usage_gallons <> l.usage_gallons OR b.customer_id IS DISTINCT FROM l.customer_id"""
+)
+
+AFFECTED_MONTHS_SQL = (
+    _BATCH
+    + """
+SELECT ingestion_hour, substr(recording_hour, 1, 7) AS usage_month, count(*) AS admitted_rows
+FROM admitted GROUP BY 1, 2"""
+)
+
+RECOMPUTE_HORIZON_SQL = (
+    _BATCH
+    + """
+, hours AS (SELECT DISTINCT ingestion_hour FROM raw WHERE t IS NOT NULL),
+hi AS (SELECT ingestion_hour, max(recording_hour) AS hi_hour FROM admitted GROUP BY 1)
+SELECT h.ingestion_hour, hi.hi_hour,
+       CASE WHEN hi.hi_hour IS NULL THEN (SELECT max(recording_hour) FROM usage_ledger)
+            ELSE greatest(hi.hi_hour, (SELECT max(recording_hour) FROM usage_ledger)) END AS horizon_hour
+FROM hours h LEFT JOIN hi USING (ingestion_hour)"""
+)
+
+MONTH_CONTEXT_SQL = (
+    _BATCH
+    + """
+, hourly AS (
+  SELECT customer_id, recording_hour, CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE) AS total_usage_gallons
+  FROM batch GROUP BY 1, 2
+), months AS (
+  SELECT DISTINCT substr(recording_hour, 1, 7) AS m FROM hourly
+  WHERE recording_hour BETWEEN '2025-12-30-00' AND '2026-01-31-23'
+)
+SELECT customer_id, recording_hour, total_usage_gallons, substr(recording_hour, 1, 7) AS usage_month
+FROM hourly WHERE substr(recording_hour, 1, 7) IN (SELECT m FROM months) AND recording_hour <= '2026-01-31-23'"""
+)
+
+CARRY_FORWARD_SQL = (
+    "SELECT customer_id, recording_hour, cumulative_usage_gallons FROM ("
+    + BATCH_MONTH_TO_DATE_SQL
+    + ") WHERE recording_hour >= '2025-12-15-00'"
+)
+
+_BILLS = """
+bills AS (
+  SELECT customer_id, substr(recording_hour, 1, 7) AS usage_month,
+         CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE) AS billed_usage_gallons
+  FROM ledger GROUP BY 1, 2
+)"""
+
+BILL_FINALITY_SQL = (
+    _BATCH
+    + ","
+    + _BILLS
+    + """
+SELECT customer_id, usage_month, billed_usage_gallons,
+       TIMESTAMP '2026-01-15 00:00:00' >= strptime(usage_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH + INTERVAL 7 DAY
+         AS is_final
+FROM bills"""
+)
+
+BILL_AS_OF_SQL = (
+    _BATCH.replace("FROM meter_readings\n)", "FROM meter_readings WHERE ingestion_hour < '2026-01-01-06'\n)")
+    + ","
+    + _BILLS
+    + "\nSELECT customer_id, usage_month, billed_usage_gallons FROM bills"
+)
+
+BILL_CHANGES_AFTER_CLOSE_SQL = (
+    _BATCH
+    + ","
+    + _BILLS
+    + """
+, closes AS (
+  SELECT DISTINCT usage_month,
+         strftime(strptime(usage_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH, '%Y-%m-%d-%H') AS cutoff
+  FROM bills
+), batch_at_close AS (
+  SELECT * FROM (
+    SELECT a.*, c.usage_month AS closing, row_number() OVER (PARTITION BY c.usage_month, a.record_id
+             ORDER BY a.ingestion_hour, a.recording_time, a.usage_gallons, a.customer_id, a.meter_id NULLS FIRST) AS rn
+    FROM admitted a JOIN closes c ON a.ingestion_hour < c.cutoff) WHERE rn = 1
+), ledger_at_close AS (
+  SELECT c.usage_month AS closing, l.customer_id, l.recording_hour, l.usage_gallons
+  FROM usage_ledger l JOIN closes c ON substr(l.recording_hour, 1, 7) = c.usage_month
+  UNION ALL
+  SELECT b.closing, b.customer_id, b.recording_hour, b.usage_gallons
+  FROM batch_at_close b ANTI JOIN usage_ledger l USING (recording_hour, record_id)
+  WHERE substr(b.recording_hour, 1, 7) = b.closing
+), at_close AS (
+  SELECT customer_id, closing AS usage_month,
+         CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE) AS at_close_gallons
+  FROM ledger_at_close GROUP BY 1, 2
+)
+SELECT customer_id, usage_month, a.at_close_gallons, b.billed_usage_gallons AS final_gallons,
+       COALESCE(b.billed_usage_gallons, 0) - COALESCE(a.at_close_gallons, 0) AS delta_gallons
+FROM at_close a FULL JOIN bills b USING (customer_id, usage_month)
+WHERE a.at_close_gallons IS DISTINCT FROM b.billed_usage_gallons"""
+)
+
+USAGE_SUMMARY_SQL = (
+    _BATCH
+    + ","
+    + _usage("ledger").replace("\nSELECT customer_id", "\n, usage AS (SELECT customer_id", 1)
+    + """)
+SELECT 'total_usage_gallons' AS metric, count(*) AS n,
+       CAST(avg(CAST(total_usage_gallons AS DECIMAL(38, 6))) AS DOUBLE) AS mean,
+       stddev_samp(total_usage_gallons) AS stddev, min(total_usage_gallons) AS min_value,
+       max(total_usage_gallons) AS max_value FROM usage
+UNION ALL
+SELECT 'cumulative_usage_gallons', count(*), CAST(avg(CAST(cumulative_usage_gallons AS DECIMAL(38, 6))) AS DOUBLE),
+       stddev_samp(cumulative_usage_gallons), min(cumulative_usage_gallons), max(cumulative_usage_gallons)
+FROM usage"""
+)
+
+PREVIEW_SQL = "SELECT * FROM (" + FULL_RUN_USAGE_SQL + ") ORDER BY customer_id, recording_hour LIMIT 10"
+
+RETRY_PROFILE_SQL = """
+WITH rows AS (
+  SELECT ingestion_hour, record_id FROM meter_readings
+  WHERE record_id IS NOT NULL AND regexp_full_match(ingestion_hour, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(ingestion_hour, '%Y-%m-%d-%H') IS NOT NULL
+), ids AS (
+  SELECT DISTINCT ingestion_hour, record_id FROM rows
+), firsts AS (
+  SELECT record_id, min(ingestion_hour) AS first_hour FROM ids GROUP BY 1
+)
+SELECT ingestion_hour, (SELECT count(*) FROM rows r WHERE r.ingestion_hour = i.ingestion_hour) AS deliveries,
+       count(*) AS distinct_ids,
+       (SELECT count(*) FROM rows r WHERE r.ingestion_hour = i.ingestion_hour) - count(*) AS repeats_in_hour,
+       count(*) FILTER (WHERE f.first_hour < i.ingestion_hour) AS carried_over
+FROM ids i JOIN firsts f USING (record_id) GROUP BY 1"""
+
+LATENESS_PROFILE_SQL = (
+    _BATCH
+    + """
+SELECT strftime(t, '%Y-%m-%d') AS ingestion_day,
+       CAST(floor((epoch_us(t) - epoch_us(rt)) / 3600000000.0) AS BIGINT) AS delay_hours,
+       count(*) AS deliveries,
+       count(*) FILTER (WHERE rt BETWEEN t - INTERVAL 7 DAY AND t + INTERVAL 65 MINUTE) AS admitted
+FROM raw WHERE recording_time IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2"""
+)
+
+CREATED_LEDGER_SQL = (
+    _BATCH
+    + "\nSELECT meter_id, customer_id, recording_time, usage_gallons, record_id, recording_hour FROM batch"
+)
+
+MERGED_LEDGER_SQL = _BATCH + "\nSELECT * FROM ledger"
+
+REPLACED_HOURS_SQL = (
+    _BATCH
+    + """
+SELECT customer_id, recording_hour, CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE) AS total_usage_gallons
+FROM (SELECT * FROM usage_ledger WHERE recording_hour NOT BETWEEN '2025-11-10-00' AND '2025-11-16-23'
+      UNION ALL SELECT * FROM ledger WHERE recording_hour BETWEEN '2025-11-10-00' AND '2025-11-16-23')
+GROUP BY 1, 2"""
+)
+
+REPLACED_FROM_SQL = (
+    _BATCH
+    + """
+, stored AS (SELECT * FROM ("""
+    + "WITH" + _usage("usage_ledger")
+    + """)), fresh AS (SELECT * FROM (WITH"""
+    + _usage("ledger")
+    + """))
+SELECT customer_id, recording_hour, cumulative_usage_gallons FROM stored WHERE recording_hour < '2025-11-12-00'
+UNION ALL
+SELECT customer_id, recording_hour, cumulative_usage_gallons FROM fresh WHERE recording_hour >= '2025-11-12-00'"""
+)
+
+READ_HOURS_SQL = """
+SELECT meter_id, customer_id, recording_time, usage_gallons, record_id, recording_hour FROM usage_ledger
+WHERE recording_hour BETWEEN '2025-11-08-00' AND '2025-11-09-23'"""
+
+LANDED_READINGS_SQL = """
+SELECT meter_id, customer_id, recording_time, usage_gallons, record_id, ingestion_hour FROM meter_readings"""
+
+STORED_LEDGER_USAGE_SQL = "WITH" + _usage("usage_ledger")
+
+STREAM_DEDUP_SQL = (
+    _BATCH
+    + """
+SELECT record_id, meter_id, customer_id, recording_time, usage_gallons, recording_hour, ingestion_hour FROM (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY ingestion_hour, recording_time, usage_gallons,
+            customer_id, meter_id NULLS FIRST) AS rn FROM admitted) WHERE rn = 1"""
+)
+
+STREAM_HOURLY_WINDOWS_SQL = (
+    "WITH kept AS ("
+    + STREAM_DEDUP_SQL
+    + """)
+SELECT customer_id, date_trunc('hour', recording_time) AS window_start,
+       date_trunc('hour', recording_time) + INTERVAL 1 HOUR AS window_end,
+       CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE) AS total_usage_gallons
+FROM kept GROUP BY 1, 2, 3"""
+)
+
+STREAM_MONTHLY_BILLS_SQL = (
+    "WITH streamed AS ("
+    + STREAM_LEDGER_USAGE_SQL
+    + """)
+SELECT customer_id, substr(recording_hour, 1, 7) AS usage_month,
+       CAST(SUM(CAST(total_usage_gallons AS DECIMAL(38, 6))) AS DOUBLE) AS billed_usage_gallons
+FROM streamed GROUP BY 1, 2"""
+)

@@ -11,7 +11,7 @@ for recording hours the event-time watermark has not passed.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,10 +97,14 @@ def billing_handler(spark: SparkSession, store: BillingStore) -> Callable[[DataF
     return handle
 
 
-def _watermark_hour(spark: SparkSession, path: str, batch_max: datetime | None) -> str | None:
-    """Label of the hour the event-time watermark has reached, or None before any event."""
-    stored = tables.read_table(spark, path, DEDUP_SCHEMA).agg(F.max("recording_time")).first()[0]
-    newest = max([t for t in (stored, batch_max) if t is not None], default=None)
+def _watermark_hour(spark: SparkSession, path: str) -> str | None:
+    """Label of the hour the event-time watermark has reached, or None before any event.
+
+    As in Spark's own stateful operators, the watermark a batch sees comes
+    from the events of earlier batches only: the newest stored recording time
+    minus the delay.
+    """
+    newest = tables.read_table(spark, path, DEDUP_SCHEMA).agg(F.max("recording_time")).first()[0]
     if newest is None:
         return None
     return (newest - WATERMARK_DELAY).strftime("%Y-%m-%d-%H")
@@ -118,11 +122,10 @@ def append_first_seen(spark: SparkSession, batch: DataFrame, path: str) -> list[
     """
     rows = with_recording_hour(admitted(batch)).select(*DEDUP_SCHEMA.fieldNames()).persist()
     try:
-        batch_max = rows.agg(F.max("recording_time")).first()[0]
-        if batch_max is None:
+        if rows.isEmpty():
             return []
         survivors = dedup_readings(rows, ["record_id"])
-        floor = _watermark_hour(spark, path, batch_max)
+        floor = _watermark_hour(spark, path)
         state = tables.read_hours(spark, path, DEDUP_SCHEMA, floor, None).select("record_id")
         new = survivors.join(state, "record_id", "left_anti").persist()
         try:

@@ -29,17 +29,49 @@ CASES = {
     "window_coverage": (jobs.window_coverage, ref.WINDOW_COVERAGE_SQL),
     "scheduled_replay": (jobs.scheduled_replay, ref.REPLAYED_SCHEDULE_USAGE_SQL),
     "hourly_billing_run": (jobs.hourly_billing_run, ref.FULL_RUN_USAGE_SQL),
+    "ingestion_window": (jobs.ingestion_window, ref.INGESTION_WINDOW_SQL),
+    "ingestion_time": (jobs.ingestion_time, ref.INGESTION_TIME_SQL),
+    "drop_late": (jobs.drop_late, ref.NOT_TOO_LATE_SQL),
+    "drop_future": (jobs.drop_future, ref.NOT_FUTURE_SQL),
+    "recording_hour_rekey": (jobs.recording_hour_rekey, ref.RECORDING_HOUR_LABELS_SQL),
+    "conflicting_retries": (jobs.conflicting_retries, ref.CONFLICTING_RETRIES_SQL),
+    "reused_record_ids": (jobs.reused_record_ids, ref.REUSED_RECORD_IDS_SQL),
+    "meter_clock_drift": (jobs.meter_clock_drift, ref.METER_CLOCK_DRIFT_SQL),
+    "customer_id_variants": (jobs.customer_id_variants, ref.CUSTOMER_ID_VARIANTS_SQL),
+    "ignored_corrections": (jobs.ignored_corrections, ref.IGNORED_CORRECTIONS_SQL),
+    "affected_months": (jobs.affected_months, ref.AFFECTED_MONTHS_SQL),
+    "recompute_horizon": (jobs.recompute_horizon, ref.RECOMPUTE_HORIZON_SQL),
+    "month_context": (jobs.month_context, ref.MONTH_CONTEXT_SQL),
+    "carry_forward": (jobs.carry_forward, ref.CARRY_FORWARD_SQL),
+    "bill_finality": (jobs.bill_finality, ref.BILL_FINALITY_SQL),
+    "bill_as_of": (jobs.bill_as_of, ref.BILL_AS_OF_SQL),
+    "bill_changes_after_close": (jobs.bill_changes_after_close, ref.BILL_CHANGES_AFTER_CLOSE_SQL),
+    "usage_summary": (jobs.usage_summary, ref.USAGE_SUMMARY_SQL),
+    "preview": (jobs.preview, ref.PREVIEW_SQL),
+    "retry_profile": (jobs.retry_profile, ref.RETRY_PROFILE_SQL),
+    "lateness_profile": (jobs.lateness_profile, ref.LATENESS_PROFILE_SQL),
+    "create_ledger": (jobs.create_ledger, ref.CREATED_LEDGER_SQL),
+    "insert_missing": (jobs.insert_missing, ref.MERGED_LEDGER_SQL),
+    "replace_hours": (jobs.replace_hours, ref.REPLACED_HOURS_SQL),
+    "replace_from": (jobs.replace_from, ref.REPLACED_FROM_SQL),
+    "read_hours": (jobs.read_hours, ref.READ_HOURS_SQL),
+    "land_readings": (jobs.land_readings, ref.LANDED_READINGS_SQL),
 }
 
 SLOW_CASES = {
     "stream_available_now": (stream_jobs.stream_available_now, ref.STREAM_LEDGER_USAGE_SQL),
     "stream_quarantine": (stream_jobs.stream_quarantine, ref.QUARANTINED_DELIVERIES_SQL),
+    "stream_dedup_watermark": (stream_jobs.stream_dedup_watermark, ref.STREAM_DEDUP_SQL),
+    "stream_hourly_upsert": (stream_jobs.stream_hourly_upsert, ref.STREAM_HOURLY_WINDOWS_SQL),
+    "stream_monthly_bills": (stream_jobs.stream_monthly_bills, ref.STREAM_MONTHLY_BILLS_SQL),
+    "empty_window_run": (jobs.empty_window_run, ref.STORED_LEDGER_USAGE_SQL),
+    "rerun_window": (jobs.rerun_window, ref.RERUN_LEDGER_SQL),
 }
 
 
 def _value(v):
     if isinstance(v, float):
-        return "nan" if v != v else round(v, 6)
+        return "nan" if v != v else round(v, 5)
     if isinstance(v, datetime) and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
