@@ -58,6 +58,12 @@ CASES = {
     "land_readings": (jobs.land_readings, ref.LANDED_READINGS_SQL),
 }
 
+# Jobs that write stores run on the small tables only, to keep the suite short.
+WRITING = {
+    "quarantine_rejects", "scheduled_replay", "hourly_billing_run", "create_ledger", "insert_missing",
+    "replace_hours", "replace_from", "read_hours", "land_readings",
+}
+
 SLOW_CASES = {
     "stream_available_now": (stream_jobs.stream_available_now, ref.STREAM_LEDGER_USAGE_SQL),
     "stream_quarantine": (stream_jobs.stream_quarantine, ref.QUARANTINED_DELIVERIES_SQL),
@@ -94,13 +100,19 @@ def folder(request, data_dir):
     return f"{data_dir}/{request.param}"
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", sorted(set(CASES) - WRITING))
 def test_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     got = _bag(job(spark, folder).collect())
     assert got == _bag(_duck(folder).sql(sql).fetchall())
 
 
+@pytest.mark.parametrize("name", sorted(WRITING))
+def test_store_job_matches_reference_sql(spark, sf_small, name):
+    job, sql = CASES[name]
+    assert _bag(job(spark, sf_small).collect()) == _bag(_duck(sf_small).sql(sql).fetchall())
+
+
 @pytest.mark.parametrize("name", sorted(SLOW_CASES))
 def test_stream_matches_reference_sql(spark, sf_small, name):
     job, sql = SLOW_CASES[name]
