@@ -97,41 +97,56 @@ def billing_handler(spark: SparkSession, store: BillingStore) -> Callable[[DataF
     return handle
 
 
-def _watermark_hour(spark: SparkSession, path: str) -> str | None:
-    """Label of the hour the event-time watermark has reached, or None before any event.
+PROGRESS_SCHEMA = StructType(
+    [StructField("newest_event", TimestampType()), StructField("batch_id", StringType())]
+)
 
-    As in Spark's own stateful operators, the watermark a batch sees comes
-    from the events of earlier batches only: the newest stored recording time
-    minus the delay.
-    """
-    newest = tables.read_table(spark, path, DEDUP_SCHEMA).agg(F.max("recording_time")).first()[0]
-    if newest is None:
-        return None
-    return (newest - WATERMARK_DELAY).strftime("%Y-%m-%d-%H")
+
+def _newest_event(spark: SparkSession, path: str):
+    """Newest recording time stored by earlier batches, from the small progress table."""
+    progress = tables.read_table(spark, f"{path}_progress", PROGRESS_SCHEMA)
+    return progress.agg(F.max("newest_event")).first()[0]
+
+
+def _record_progress(spark: SparkSession, path: str, batch_id: int, newest) -> None:
+    row = spark.createDataFrame([(newest, str(batch_id))], PROGRESS_SCHEMA)
+    tables.write_partitioned(row, f"{path}_progress", "overwrite", "batch_id")
 
 
-def append_first_seen(spark: SparkSession, batch: DataFrame, path: str) -> list[str]:
+def append_first_seen(spark: SparkSession, batch: DataFrame, path: str, batch_id: int = 0) -> list[str]:
     """Append batch survivors whose ``record_id`` is not in the deduplicated table yet.
 
     Admission runs first, so every row here is within 7 days and 65 minutes of
     its ingestion hour and none is late for the watermark. Within the batch
     the survivor rule picks one delivery per id; across batches the first
     stored wins, which is the earliest ingestion hour as the log is streamed
-    in ingestion order. Stored rows older than the watermark are never
-    consulted. Returns the recording hours that received rows.
+    in ingestion order.
+
+    The state consulted is bounded by the watermark: as in Spark's own
+    stateful operators it comes from earlier batches (newest stored event
+    minus the delay), and only the stored hours from it to the newest stored
+    hour are read. The newest event per batch is kept in a small progress
+    table, replaced per batch id, so finding it never scans the state.
+    Returns the recording hours that received rows.
     """
     rows = with_recording_hour(admitted(batch)).select(*DEDUP_SCHEMA.fieldNames()).persist()
     try:
-        if rows.isEmpty():
+        batch_newest = rows.agg(F.max("recording_time")).first()[0]
+        if batch_newest is None:
             return []
         survivors = dedup_readings(rows, ["record_id"])
-        floor = _watermark_hour(spark, path)
-        state = tables.read_hours(spark, path, DEDUP_SCHEMA, floor, None).select("record_id")
-        new = survivors.join(state, "record_id", "left_anti").persist()
+        newest = _newest_event(spark, path)
+        if newest is None:
+            state = spark.createDataFrame([], DEDUP_SCHEMA)
+        else:
+            floor = (newest - WATERMARK_DELAY).strftime("%Y-%m-%d-%H")
+            state = tables.read_hours(spark, path, DEDUP_SCHEMA, floor, newest.strftime("%Y-%m-%d-%H"))
+        new = survivors.join(state.select("record_id"), "record_id", "left_anti").persist()
         try:
             hours = sorted(r[0] for r in new.select("recording_hour").distinct().collect())
             if hours:
                 tables.write_partitioned(new.select(*DEDUP_SCHEMA.fieldNames()), path, "append")
+            _record_progress(spark, path, batch_id, max(batch_newest, newest or batch_newest))
             return hours
         finally:
             new.unpersist()
@@ -143,7 +158,7 @@ def dedup_handler(spark: SparkSession, path: str) -> Callable[[DataFrame, int],
     """Batch handler keeping one reading per ``record_id`` in the table at ``path``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_first_seen(spark, batch, path)
+        append_first_seen(spark, batch, path, batch_id)
 
     return handle
 
@@ -158,7 +173,7 @@ def hourly_upsert_handler(spark: SparkSession, dedup_path: str, hourly_path: str
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hours = append_first_seen(spark, batch, dedup_path)
+        hours = append_first_seen(spark, batch, dedup_path, batch_id)
         if not hours:
             return
         readings = tables.read_hour_set(spark, dedup_path, DEDUP_SCHEMA, hours)
