@@ -394,12 +394,23 @@ def _final_usage(spark, store: BillingStore) -> DataFrame:
     return store.read_usage(spark).select(*USAGE_COLUMNS)
 
 
+def _landed_log(spark, readings: DataFrame, job: str) -> JsonlLog:
+    """The deliveries landed as the raw JSONL log, one folder per ingestion hour."""
+    root = work_dir(spark, job) + "/raw"
+    jsonl.land_readings(readings, root)
+    return JsonlLog(spark, root)
+
+
 def hourly_billing_run(spark, sf_dir):
-    """One window over the whole delivery log on top of the stored ledger."""
+    """One window over the whole landed log on top of the stored ledger.
+
+    The deliveries are landed as JSONL first; the run reads the window's
+    folders with the fixed reading schema, as it does in production.
+    """
     store = _seeded_store(spark, sf_dir, "billing-run")
     readings = _readings(spark, sf_dir)
     start, end = _whole_log_window(readings)
-    run_window(spark, store, TableLog(readings), start, end)
+    run_window(spark, store, _landed_log(spark, readings, "billing-run-log"), start, end)
     return _final_usage(spark, store)
 
 
@@ -463,7 +474,7 @@ def backfill_by_day(spark, sf_dir):
     store = _seeded_store(spark, sf_dir, "backfill")
     readings = _readings(spark, sf_dir)
     lo, hi = label_bounds(readings)
-    run_backfill(spark, store, TableLog(readings), lo[:10], hi[:10])
+    run_backfill(spark, store, _landed_log(spark, readings, "backfill-log"), lo[:10], hi[:10])
     return _final_usage(spark, store)
 
 
