@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import exact, exact_sum, month_of, next_month_start
 from meterflow.model import LATENESS_DAYS
+from meterflow.operators.admission import admit_readings
+from meterflow.operators.ledger import LEDGER_COLUMNS, dedup_readings
 
 
 def hourly_usage(ledger: DataFrame) -> DataFrame:
@@ -128,3 +130,38 @@ def top_monthly_usage(bills: DataFrame, n: int = 20) -> DataFrame:
         .where(F.col("rank") <= n)
         .select("usage_month", "rank", "customer_id", "billed_usage_gallons")
     )
+
+
+def bills_at_close(readings: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every month's bills as they stood at its close, in one plan.
+
+    The bill at close of month M counts deliveries ingested before the first
+    hour of M + 1, deduplicated and merged into the stored ``ledger`` as a
+    run over them would. A delivery can change the bill of M only through its
+    record id's readings recorded in M, so each delivery is paired with the
+    closes of the months its record id was recorded in (usually one) rather
+    than with every later month.
+    """
+    sent = admit_readings(readings).withColumn("_month", month_of(F.col("recording_hour")))
+    months_of_id = sent.groupBy("record_id").agg(F.collect_set("_month").alias("_months"))
+    closing = F.col("closing")
+    cutoff = F.date_format(
+        F.add_months(F.to_date(F.concat(closing, F.lit("-01"))), 1), "yyyy-MM-dd-00"
+    )
+    per_close = (
+        sent.join(months_of_id, "record_id")
+        .withColumn("closing", F.explode("_months"))
+        .where(F.col("ingestion_hour") < cutoff)
+        .drop("_months", "_month")
+    )
+    kept = dedup_readings(per_close, ["closing", "record_id"]).where(
+        month_of(F.col("recording_hour")) == closing
+    )
+    stored = ledger.select(*LEDGER_COLUMNS)
+    new = kept.join(stored.select("recording_hour", "record_id"), ["recording_hour", "record_id"], "left_anti")
+    rows = new.select("customer_id", "closing", "usage_gallons").unionByName(
+        stored.select("customer_id", month_of(F.col("recording_hour")).alias("closing"), "usage_gallons")
+    )
+    return rows.groupBy("customer_id", F.col("closing").alias("usage_month")).agg(
+        exact_sum(F.col("usage_gallons")).alias("billed_usage_gallons")
+    )

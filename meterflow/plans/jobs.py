@@ -197,23 +197,13 @@ def bill_changes_after_close(spark, sf_dir):
     """Bills that deliveries ingested after their month closed changed.
 
     The bill at close of month M counts deliveries ingested before the first
-    hour of M + 1. Every month's close is computed in the same plan: a
-    delivery belongs to the close of every month that starts after its
-    ingestion hour, which a join against the (small) list of months expresses.
+    hour of M + 1; the final bill counts them all. Both come from one plan
+    each (see ``rollup.bills_at_close``).
     """
     readings = _readings(spark, sf_dir)
     stored = _ledger(spark, sf_dir)
     final = rollup.monthly_bills(ledger_ops.extend_ledger(stored, ledger_ops.batch_readings(readings)))
-    months = [r[0] for r in final.select("usage_month").distinct().collect()]
-    at_close = None
-    for month in sorted(months):
-        start = datetime.strptime(month + "-01", "%Y-%m-%d")
-        cutoff = (start.replace(day=28) + timedelta(days=4)).replace(day=1).strftime("%Y-%m-%d-00")
-        closed = ledger_ops.extend_ledger(
-            stored, ledger_ops.batch_readings(ingested_before(readings, cutoff))
-        )
-        bills = rollup.monthly_bills(closed.where(F.col("recording_hour").startswith(month)))
-        at_close = bills if at_close is None else at_close.unionByName(bills)
+    at_close = rollup.bills_at_close(readings, stored)
     a = at_close.select("customer_id", "usage_month", F.col("billed_usage_gallons").alias("at_close_gallons"))
     b = final.select("customer_id", "usage_month", F.col("billed_usage_gallons").alias("final_gallons"))
     both = a.join(b, ["customer_id", "usage_month"], "full")
