@@ -302,3 +302,29 @@ def window_coverage(windows: DataFrame, raw: DataFrame) -> DataFrame:
         "first_run_id",
         "deliveries",
     )
+
+
+def silent_meters(raw: DataFrame, min_hours: float = 24.0) -> DataFrame:
+    """Meters whose newest admitted reading is more than ``min_hours`` behind the fleet's.
+
+    The fleet's clock is the newest admitted recording time of any meter. A
+    meter that falls silent while others report is usually offline and
+    buffering readings for up to 7 days, so its customer's recent totals can
+    still grow; this lists such meters with their customer, newest reading
+    and delivery, and how long they have been silent.
+    """
+    readings = admitted(raw).where(F.col("meter_id").isNotNull())
+    # One value: the fleet's newest reading, folded into the plan as a literal.
+    newest = readings.agg(F.max("recording_time")).first()[0]
+    silent = _minutes_between(F.lit(newest).cast("timestamp"), F.col("last_recording_time")) / 60
+    return (
+        readings.groupBy("meter_id")
+        .agg(
+            F.min("customer_id").alias("customer_id"),
+            F.max("recording_time").alias("last_recording_time"),
+            F.max("ingestion_hour").alias("last_ingestion_hour"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+        .withColumn("silent_hours", silent)
+        .where(F.col("silent_hours") > min_hours)
+    )

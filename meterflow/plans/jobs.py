@@ -291,6 +291,13 @@ def meter_clock_drift(spark, sf_dir):
     )
 
 
+def silent_meters(spark, sf_dir, min_hours=24.0):
+    """Meters silent for more than ``min_hours`` while the rest of the fleet reports."""
+    return diagnostics.silent_meters(_readings(spark, sf_dir), min_hours).select(
+        "meter_id", "customer_id", "last_recording_time", "last_ingestion_hour", "readings", "silent_hours"
+    )
+
+
 def customer_id_variants(spark, sf_dir):
     """Customer ids spelled several ways across log and ledger."""
     return diagnostics.customer_id_variants(_readings(spark, sf_dir), _ledger(spark, sf_dir))

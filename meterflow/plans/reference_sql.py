@@ -556,3 +556,18 @@ SELECT customer_id, substr(recording_hour, 1, 7) AS usage_month,
        CAST(SUM(CAST(total_usage_gallons AS DECIMAL(38, 6))) AS DOUBLE) AS billed_usage_gallons
 FROM streamed GROUP BY 1, 2"""
 )
+
+SILENT_METERS_SQL = (
+    _BATCH
+    + """
+, edge AS (SELECT max(recording_time AT TIME ZONE 'UTC') AS e FROM admitted WHERE meter_id IS NOT NULL),
+meters AS (
+  SELECT meter_id, min(customer_id) AS customer_id, max(recording_time) AS last_recording_time,
+         max(ingestion_hour) AS last_ingestion_hour, count(*) AS readings,
+         max(recording_time AT TIME ZONE 'UTC') AS last_rt
+  FROM admitted WHERE meter_id IS NOT NULL GROUP BY 1
+)
+SELECT meter_id, customer_id, last_recording_time, last_ingestion_hour, readings,
+       (epoch_us((SELECT e FROM edge)) - epoch_us(last_rt)) / 3600000000.0 AS silent_hours
+FROM meters WHERE (epoch_us((SELECT e FROM edge)) - epoch_us(last_rt)) / 3600000000.0 > 24"""
+)

@@ -56,6 +56,7 @@ CASES = {
     "replace_from": (jobs.replace_from, ref.REPLACED_FROM_SQL),
     "read_hours": (jobs.read_hours, ref.READ_HOURS_SQL),
     "land_readings": (jobs.land_readings, ref.LANDED_READINGS_SQL),
+    "silent_meters": (jobs.silent_meters, ref.SILENT_METERS_SQL),
 }
 
 # Jobs that write stores run on the small tables only, to keep the suite short.
