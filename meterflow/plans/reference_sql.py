@@ -571,3 +571,37 @@ SELECT meter_id, customer_id, last_recording_time, last_ingestion_hour, readings
        (epoch_us((SELECT e FROM edge)) - epoch_us(last_rt)) / 3600000000.0 AS silent_hours
 FROM meters WHERE (epoch_us((SELECT e FROM edge)) - epoch_us(last_rt)) / 3600000000.0 > 24"""
 )
+
+# Two runs on the stored ledger: ingestion hours before 2025-12-20-00, then the rest.
+LATE_RESTATEMENT_SQL = (
+    _BATCH
+    + """
+, first_batch AS (
+  SELECT meter_id, customer_id, recording_time, usage_gallons, record_id, recording_hour FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY ingestion_hour, recording_time,
+              usage_gallons, customer_id, meter_id NULLS FIRST) AS rn
+    FROM admitted WHERE ingestion_hour < '2025-12-20-00') WHERE rn = 1
+), second_batch AS (
+  SELECT meter_id, customer_id, recording_time, usage_gallons, record_id, recording_hour FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY ingestion_hour, recording_time,
+              usage_gallons, customer_id, meter_id NULLS FIRST) AS rn
+    FROM admitted WHERE ingestion_hour >= '2025-12-20-00') WHERE rn = 1
+), ledger1 AS (
+  SELECT meter_id, customer_id, recording_time, usage_gallons, record_id, recording_hour FROM usage_ledger
+  UNION ALL SELECT b.* FROM first_batch b ANTI JOIN usage_ledger l USING (recording_hour, record_id)
+), ledger2 AS (
+  SELECT * FROM ledger1
+  UNION ALL SELECT b.* FROM second_batch b ANTI JOIN ledger1 l USING (recording_hour, record_id)
+), old AS (SELECT * FROM (WITH"""
+    + _usage("ledger1")
+    + """)), new AS (SELECT * FROM (WITH"""
+    + _usage("ledger2")
+    + """))
+SELECT customer_id, recording_hour, o.total_usage_gallons AS old_total_usage_gallons,
+       n.total_usage_gallons AS new_total_usage_gallons,
+       o.cumulative_usage_gallons AS old_cumulative_usage_gallons,
+       n.cumulative_usage_gallons AS new_cumulative_usage_gallons
+FROM old o FULL JOIN new n USING (customer_id, recording_hour)
+WHERE o.total_usage_gallons IS DISTINCT FROM n.total_usage_gallons
+   OR o.cumulative_usage_gallons IS DISTINCT FROM n.cumulative_usage_gallons"""
+)

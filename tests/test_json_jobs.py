@@ -93,3 +93,32 @@ def test_json_billing_run_matches_brute_force(spark, folder):
                   round(float(running[(customer, hour[:7])]), 6))] += 1
     got = Counter((r[0], r[1], round(r[2], 6), round(r[3], 6)) for r in jobs.json_billing_run(spark, folder).collect())
     assert got == expected
+
+
+def test_line_reject_report_matches_python_json(spark, folder):
+    rows = duckdb.sql(
+        f"SELECT ingestion_hour, source_file, line FROM '{folder}/reading_lines.parquet'"
+    ).fetchall()
+    expected = {}
+    for hour, name, line in rows:
+        counts = expected.setdefault(name, [hour, 0, 0, 0, 0, 0])
+        counts[1] += 1
+        body = line.strip()
+        if not body:
+            counts[2] += 1
+            continue
+        try:
+            obj = json.loads(body)
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            counts[3] += 1
+        elif any(obj.get(k) is None for k in ("record_id", "customer_id", "recording_time")):
+            counts[4] += 1
+        else:
+            vol = obj.get("usage_gallons")
+            if not isinstance(vol, (int, float)) or isinstance(vol, bool) or not math.isfinite(vol):
+                counts[5] += 1
+    got = {r.source_file: [r.ingestion_hour, r.lines, r.blank, r.malformed, r.incomplete, r.bad_volume]
+           for r in jobs.line_reject_report(spark, folder).collect()}
+    assert got == expected

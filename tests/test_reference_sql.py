@@ -73,6 +73,7 @@ SLOW_CASES = {
     "stream_monthly_bills": (stream_jobs.stream_monthly_bills, ref.STREAM_MONTHLY_BILLS_SQL),
     "empty_window_run": (jobs.empty_window_run, ref.STORED_LEDGER_USAGE_SQL),
     "rerun_window": (jobs.rerun_window, ref.RERUN_LEDGER_SQL),
+    "late_restatement": (jobs.late_restatement, ref.LATE_RESTATEMENT_SQL),
 }
 
 
