@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -128,12 +129,20 @@ class RunSummary:
 
 
 def seed_store(spark: SparkSession, store: BillingStore, ledger: DataFrame) -> None:
-    """Start a deployment from an existing ledger, with its hourly and month-to-date totals."""
+    """Start a deployment from an existing ledger, with its hourly and month-to-date totals.
+
+    The three tables depend only on ``ledger``, so their writes are submitted
+    as concurrent Spark jobs.
+    """
     ledger = ledger.select(*LEDGER_COLUMNS)
-    tables.write_partitioned(ledger, store.ledger, "append")
-    stored = store.read_ledger(spark)
-    tables.write_partitioned(hourly_usage(stored), store.hourly, "overwrite")
-    tables.write_partitioned(month_to_date(store.read_hourly(spark)), store.cumulative, "overwrite")
+    hourly = hourly_usage(ledger)
+    writes = [
+        (ledger, store.ledger),
+        (hourly, store.hourly),
+        (month_to_date(hourly).select(*CUMULATIVE_SCHEMA.fieldNames()), store.cumulative),
+    ]
+    with ThreadPoolExecutor(len(writes)) as pool:
+        list(pool.map(lambda w: tables.write_partitioned(w[0], w[1], "append"), writes))
 
 
 def _write_quarantine(classified: DataFrame, store: BillingStore) -> None:
