@@ -119,3 +119,37 @@ def test_extend_ledger_keeps_stored_values(spark):
     stored = batch_readings(deliveries(spark, [delivery("m", "c", "2026-01-15T10:05:00", 1.0, "r")]))
     resent = batch_readings(deliveries(spark, [delivery("m", "c", "2026-01-15T10:05:00", 5.0, "r")]))
     assert [r.usage_gallons for r in extend_ledger(stored, resent).collect()] == [1.0]
+
+
+def test_ledger_is_created_only_when_absent(spark):
+    from meterflow.model import LEDGER_SCHEMA
+    from meterflow.sources import tables
+
+    path = work_dir(spark, "create") + "/ledger"
+    first = batch_readings(deliveries(spark, [delivery("m", "c", "2026-01-15T10:05:00", 1.0, "a")]))
+    second = batch_readings(deliveries(spark, [delivery("m", "c", "2026-01-15T11:05:00", 2.0, "b")]))
+    assert tables.create_ledger(spark, first, path)
+    assert not tables.create_ledger(spark, second, path)
+    assert [r.record_id for r in tables.read_table(spark, path, LEDGER_SCHEMA).collect()] == ["a"]
+
+
+def test_replace_range_empties_stale_hours_and_refuses_outside_rows(spark):
+    import pytest
+    from meterflow.model import HOURLY_SCHEMA
+    from meterflow.sources import tables
+
+    path = work_dir(spark, "replace") + "/hourly"
+    stored = spark.createDataFrame(
+        [("c", "2026-01-15-09", 1.0), ("c", "2026-01-15-10", 2.0), ("c", "2026-01-15-11", 3.0)],
+        HOURLY_SCHEMA,
+    )
+    tables.write_partitioned(stored, path, "overwrite")
+    fresh = spark.createDataFrame([("c", "2026-01-15-10", 5.0)], HOURLY_SCHEMA)
+    tables.replace_hours(spark, fresh, path, HOURLY_SCHEMA, "2026-01-15-10", "2026-01-15-11")
+    got = sorted(tuple(r) for r in tables.read_table(spark, path, HOURLY_SCHEMA).select(*HOURLY_SCHEMA.fieldNames()).collect())
+    assert got == [("c", "2026-01-15-09", 1.0), ("c", "2026-01-15-10", 5.0)]
+    outside = spark.createDataFrame([("c", "2026-01-15-12", 9.0)], HOURLY_SCHEMA)
+    with pytest.raises(Exception):
+        tables.replace_hours(spark, outside, path, HOURLY_SCHEMA, "2026-01-15-10", "2026-01-15-11")
+    got = sorted(tuple(r) for r in tables.read_table(spark, path, HOURLY_SCHEMA).select(*HOURLY_SCHEMA.fieldNames()).collect())
+    assert got == [("c", "2026-01-15-09", 1.0), ("c", "2026-01-15-10", 5.0)]
