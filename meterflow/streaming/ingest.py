@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
-from meterflow.functions import exact_sum, hour_label, month_of
-from meterflow.model import LEDGER_KEY, STREAM_WATERMARK
+from meterflow.functions import exact, exact_sum, hour_label, month_end_label, month_of, month_start_label
+from meterflow.model import HOURLY_SCHEMA, LEDGER_KEY, STREAM_WATERMARK
 from meterflow.operators.admission import admitted, with_recording_hour, with_reject_reason
 from meterflow.operators.ledger import dedup_readings
 from meterflow.plans.billing import BillingStore, process_deliveries
@@ -194,18 +194,27 @@ def hourly_upsert_handler(spark: SparkSession, dedup_path: str, hourly_path: str
 
 
 def monthly_bills_handler(spark: SparkSession, store: BillingStore, bills_path: str):
-    """Batch handler that runs the billing job and then restates the bills of touched months."""
+    """Batch handler that runs the billing job and then restates the bills of touched months.
+
+    A month's bill is the sum of its hourly totals, which the billing job has
+    just restated; summing the hourly table (one row per customer and hour)
+    instead of the ledger keeps the work per batch proportional to customers
+    times hours, not to readings.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         summary = process_deliveries(spark, store, batch, LEDGER_KEY)
         if summary.empty:
             return
         months = sorted({h[:7] for h in summary.hours})
-        ledger = store.read_ledger(spark).where(month_of(F.col("recording_hour")).isin(months))
+        hourly = tables.read_hours(
+            spark, store.hourly, HOURLY_SCHEMA, month_start_label(months[0] + "-01-00"),
+            month_end_label(months[-1] + "-01-00"),
+        ).where(month_of(F.col("recording_hour")).isin(months))
         bills = (
-            ledger.withColumn("usage_month", month_of(F.col("recording_hour")))
+            hourly.withColumn("usage_month", month_of(F.col("recording_hour")))
             .groupBy("customer_id", "usage_month")
-            .agg(exact_sum(F.col("usage_gallons")).alias("billed_usage_gallons"))
+            .agg(F.sum(exact(F.col("total_usage_gallons"))).cast("double").alias("billed_usage_gallons"))
         )
         tables.replace_partitions(spark, bills, bills_path, BILLS_SCHEMA, column="usage_month")
 
