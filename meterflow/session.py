@@ -20,11 +20,19 @@ def prepare(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB")
-    if spark.sparkContext.master.startswith("local"):
+    if _master(spark).startswith("local"):
         spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     return spark
 
 
+def _master(spark: SparkSession) -> str:
+    """The master URL; a remote (Spark Connect) session exposes it only as a setting."""
+    try:
+        return spark.sparkContext.master
+    except Exception:
+        return spark.conf.get("spark.master", "") or ""
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -32,13 +40,19 @@ def shared_root(spark: SparkSession) -> str:
     session without that setting gets a private temporary folder, set as its
     checkpoint directory; on a cluster the setting is required.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    root = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not _master(spark).startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-"))
+    local = tempfile.mkdtemp(prefix="meterflow-")
+    if sc is None:
+        return local
+    sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
 
 
