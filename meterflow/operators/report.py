@@ -8,22 +8,37 @@ from pyspark.sql import functions as F
 from meterflow.functions import exact
 
 
-def _summary(df: DataFrame, column: str) -> DataFrame:
+_STATS = ("n", "mean", "stddev", "min_value", "max_value")
+
+
+def _stats(column: str):
     x = F.col(column)
-    return df.agg(
-        F.lit(column).alias("metric"),
-        F.count(x).alias("n"),
-        F.avg(exact(x)).cast("double").alias("mean"),
-        F.stddev_samp(x).alias("stddev"),
-        F.min(x).alias("min_value"),
-        F.max(x).alias("max_value"),
+    return [
+        F.count(x).alias(f"{column}:n"),
+        F.avg(exact(x)).cast("double").alias(f"{column}:mean"),
+        F.stddev_samp(x).alias(f"{column}:stddev"),
+        F.min(x).alias(f"{column}:min_value"),
+        F.max(x).alias(f"{column}:max_value"),
+    ]
+
+
+def _as_rows(summary: DataFrame, columns: list[str]) -> DataFrame:
+    rows = F.array(
+        *[
+            F.struct(F.lit(c).alias("metric"), *[F.col(f"`{c}:{s}`").alias(s) for s in _STATS])
+            for c in columns
+        ]
     )
+    return summary.select(F.inline(rows))
 
 
 def usage_summary(hourly: DataFrame, cumulative: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of both output tables."""
-    return _summary(hourly, "total_usage_gallons").unionByName(
-        _summary(cumulative, "cumulative_usage_gallons")
+    columns = ["total_usage_gallons", "cumulative_usage_gallons"]
+    if hourly is cumulative:
+        return _as_rows(hourly.agg(*_stats(columns[0]), *_stats(columns[1])), columns)
+    return _as_rows(hourly.agg(*_stats(columns[0])), columns[:1]).unionByName(
+        _as_rows(cumulative.agg(*_stats(columns[1])), columns[1:])
     )
 
 

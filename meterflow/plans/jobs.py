@@ -222,7 +222,7 @@ def top_monthly_usage(spark, sf_dir, n=20):
 
 
 def usage_summary(spark, sf_dir):
-    """Count, mean, standard deviation and range of hourly and month-to-date values."""
+    """Count, mean, standard deviation and range of hourly and month-to-date values, in one pass."""
     usage = _usage(_full_ledger(spark, sf_dir))
     return report.usage_summary(usage, usage)
 
