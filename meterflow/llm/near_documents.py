@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.llm.hashing import LONGEST, mix, string_hashes
 from meterflow.llm.linking import connect
 from meterflow.llm.tables import Workspace, documents, texts_of
 
@@ -33,52 +34,28 @@ PLACES, CHUNK, ERRORS = 30, 3, 1
 FARTHEST = PLACES // CHUNK * (ERRORS + 1) - 1
 
 _RANDOM = np.random.default_rng(20_240_229)
-_BYTE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BASE, _PLACE, _SHINGLE = (_RANDOM.integers(1, 1 << 63, n, dtype=np.uint64) | np.uint64(1) for n in (1, PLACES, WORDS))
+_PLACE, _SHINGLE = (_RANDOM.integers(1, 1 << 63, n, dtype=np.uint64) | np.uint64(1) for n in (PLACES, WORDS))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_SEGMENT = 1 << 20
-
-
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64."""
-    base = int(_BASE[0])
-    factors = np.full((2, _SEGMENT + 1), 1, dtype=np.uint64)
-    factors[0, 1:], factors[1, 1:] = base, pow(base, -1, 1 << 64)
-    return tuple(np.cumprod(factors, axis=1, dtype=np.uint64))
-
-
-_POWERS: list[np.ndarray] = []
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
-    return x ^ (x >> np.uint64(33))
 
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word: of each run of bytes other than blanks, in lower case (A to Z only)."""
-    if len(text) > _SEGMENT:
+    if len(text) > LONGEST:
         words, found, at = text.split(), [], 0
         while at < len(words):
             size, to = len(words[at]) + 1, at + 1
-            while to < len(words) and size + len(words[to]) < _SEGMENT:
+            while to < len(words) and size + len(words[to]) < LONGEST:
                 size, to = size + len(words[to]) + 1, to + 1
-            if size > _SEGMENT:
+            if size > LONGEST:
                 found.append(np.frombuffer(hashlib.blake2b(words[at].lower(), digest_size=8).digest(), np.uint64))
             else:
                 found.append(word_hashes(b" ".join(words[at:to])))
             at = to
         return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
-    if not _POWERS:
-        _POWERS.extend(_powers())
     letters = np.frombuffer(text.lower(), dtype=np.uint8)
     edges = np.flatnonzero(np.diff(_SPACE[letters], prepend=True, append=True))
-    sums = np.zeros(len(letters) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[letters] * _POWERS[0][: len(letters)], out=sums[1:])
-    starts, ends = edges[::2], edges[1::2]
-    return _mix((sums[ends] - sums[starts]) * _POWERS[1][starts])
+    return string_hashes(letters, edges[::2], edges[1::2])
 
 
 def shingle_set(text: str) -> np.ndarray:
@@ -89,8 +66,8 @@ def shingle_set(text: str) -> np.ndarray:
     count = max(1, len(words) - WORDS + 1)
     total = np.zeros(count, dtype=np.uint64)
     for i in range(min(WORDS, len(words))):
-        total += _mix(words[i : i + count] * _SHINGLE[i])
-    return np.unique(_mix(total))
+        total += mix(words[i : i + count] * _SHINGLE[i])
+    return np.unique(mix(total))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -98,7 +75,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     least = np.full(PLACES, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 4096):
         np.minimum(least, (shingles[at : at + 4096, None] * _PLACE).min(axis=0), out=least)
-    return (_mix(least) >> np.uint64(32)).astype(np.uint32)
+    return (mix(least) >> np.uint64(32)).astype(np.uint32)
 
 
 def chunk_keys(places: np.ndarray) -> np.ndarray:
@@ -108,7 +85,7 @@ def chunk_keys(places: np.ndarray) -> np.ndarray:
     for kept in combinations(range(CHUNK), CHUNK - ERRORS):
         key = np.arange(len(chunks), dtype=np.uint64) * np.uint64(CHUNK**ERRORS * 8) + np.uint64(sum(1 << i for i in kept))
         for i in kept:
-            key = _mix(key + chunks[:, i] * _SHINGLE[0])
+            key = mix(key + chunks[:, i] * _SHINGLE[0])
         keys.append(key)
     return np.concatenate(keys)
 
