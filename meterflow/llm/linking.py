@@ -49,55 +49,57 @@ def connect(
     farthest: int,
     confirm: Callable[[DataFrame], DataFrame],
     space: Workspace,
-    stars: int = 2,
+    tries: int = 3,
+    rounds: int = 3,
 ) -> DataFrame:
     """Components of the nodes that share a ``key`` and whose link ``confirm`` upholds.
 
     ``members`` has ``key``, ``node`` and ``sketch``. Two nodes are candidates if
-    they share a key and ``distance`` of their sketches is at most ``farthest``;
-    ``confirm`` takes candidates (``a``, ``b``) and returns those truly linked.
-
-    First every node is tried against one node of its keys, picked in another
-    order each time, which already joins dense groups. What may still be missing
-    is a link between two components that share a key, so then all such pairs
-    are tried. Members of one component are never paired with each other.
+    they share a key and the ``distance`` of their sketches, a whole number, is at
+    most ``farthest``; ``confirm`` takes candidates (``a``, ``b``) and returns
+    those truly linked.
+
+    In each round every key picks one node, by another order each time, and every
+    node is tried against the nearest ``tries`` of those its keys picked. That
+    joins dense groups in a few rounds, at a cost in proportion to the members.
+    What may still be missing is a link between two components that share a key,
+    so in the end all such pairs are tried. Members of one component are never
+    paired with each other.
     """
-    members = space.save(members, "members")
-    links, labels = None, None
-    for turn in range(stars):
+    labels = None
+    for turn in range(rounds):
         first = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "sketch")).alias("first")
-        pairs = _labelled(members, labels).join(members.groupBy("key").agg(first), "key")
-        pairs = pairs.select(
-            F.col("node").alias("a"),
-            "component",
-            F.struct(distance(F.col("sketch"), F.col("first.sketch")).alias("far"), F.col("first.node").alias("b")).alias("near"),
-        )
-        pairs = pairs.where(f"a <> near.b and near.far <= {farthest}").groupBy("a", "component").agg(F.min("near").alias("near"))
-        pairs = pairs.select("a", "component", F.col("near.b").alias("b"))
+        near = F.struct(distance(F.col("sketch"), F.col("first.sketch")).alias("far"), F.col("first.node").alias("b"))
+        pairs = members.join(members.groupBy("key").agg(first), "key").select(F.col("node").alias("a"), near.alias("near"))
+        pairs = pairs.where(f"a <> near.b and near.far <= {farthest}").distinct()
         if labels is not None:
-            other = labels.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
-            pairs = pairs.join(other, "b", "left").where("not component <=> coalesce(of_b, b)")
-        found = space.save(confirm(pairs.select("a", "b")), f"links-{turn}")
-        links = found if links is None else links.union(found)
-        labels = components(links, space, f"stars-{turn}")
+            of_a, of_b = (labels.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+            pairs = pairs.withColumn("b", F.col("near.b")).join(of_a, "a", "left").join(of_b, "b", "left")
+            pairs = pairs.where("coalesce(of_a, a) <> coalesce(of_b, b)")
+        nearest = F.slice(F.sort_array(F.collect_list("near")), 1, tries)
+        pairs = pairs.groupBy("a").agg(nearest.alias("near")).select("a", F.explode("near.b").alias("b"))
+        found = space.save(confirm(pairs), f"links-{turn}")
+        if turn and found.isEmpty():
+            break
+        labels = components(_joined(labels, found), space, f"stars-{turn}")
 
-    placed = _labelled(members, labels)
+    placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main <> last")
     placed = space.save(placed.join(mixed.select("key", "main"), "key"), "mixed")
-    other = placed.select("key", F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("sketch").alias("sketch_b"), F.col("main").alias("main_b"))
+    other = placed.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "sketch")))
     apart = (
         (placed["key"] == other["key"])
-        & (placed["component"] != F.col("of_b"))
-        # A pair of which neither is in the key's main component is met from both sides: once is enough.
-        & ((F.col("of_b") == F.col("main_b")) | (placed["node"] < F.col("b")))
+        & (placed["component"] != F.col("component_b"))
+        # If neither is in the key's main component, the pair is met from both sides: once is enough.
+        & ((F.col("component_b") == F.col("main")) | (placed["node"] < F.col("node_b")))
         & (distance(placed["sketch"], F.col("sketch_b")) <= farthest)
     )
-    pairs = placed.where("component <> main").join(other, apart).select(F.col("node").alias("a"), "b").distinct()
-    return components(links.union(space.save(confirm(pairs), "links-rest")), space, "joined")
+    pairs = placed.where("component <> main").join(other, apart).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    pairs = space.save(pairs.distinct(), "pairs-rest")
+    found = space.save(confirm(pairs), "links-rest")
+    return labels if found.isEmpty() else components(_joined(labels, found), space, "joined")
 
 
-def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """``members`` with their component so far: themselves, if they have no link."""
-    if labels is None:
-        return members.withColumn("component", F.col("node"))
-    return members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _joined(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``links`` with those that hold the components found so far together."""
+    return links if labels is None else links.union(labels.select("node", "component"))
