@@ -258,4 +258,4 @@ def without_repeated_passages(docs: DataFrame, shortest: int = 200) -> DataFrame
     cut = without_repeats(docs.select(key.alias("doc_id"), docs["text"].alias("text")), shortest).where("n_removed > 0")
     cut = cut.select(F.col("doc_id").alias("of"), readable("kept").alias("rest")).dropDuplicates(["of"])
     joined = docs.join(cut, key == cut["of"], "left")
-    return joined.select(*(F.coalesce("rest", docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns))
+    return joined.select(*(F.coalesce(cut["rest"], docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns))

@@ -33,6 +33,8 @@ ORDER, SPAN, DECAY, LETTERS = 3, 6, 0.8, 32
 #: Offsets of the letters of a subsequence from its first one, and the weight of each stretch.
 _OFFSETS = np.array([(0, *rest) for rest in combinations(range(1, SPAN), ORDER - 1)])
 _WEIGHTS = DECAY ** (_OFFSETS[:, -1] + 1.0)
+#: The decision value that the machine is trained to give to words that aren't toxic.
+HARMLESS = -1.0
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
 _SPACED = re.compile(r"(?<![^\W_])[^\W\d_](?:[\W_]{1,3}[^\W\d_]){2,}(?![^\W_])")
 _NO_LETTER = re.compile(r"[\W\d_]+")
@@ -95,12 +97,14 @@ class SubsequenceSVM:
         return SubsequenceSVM, (self.triples, self.bias, self.weights, self.max_words)
 
     def words(self, words: list[str]) -> np.ndarray:
-        """The machine's decision value of each word."""
+        """The machine's decision value of each word; ``HARMLESS`` if it is too short for a triple."""
         owner, triple, weight = subsequences(words)
-        return np.bincount(owner, self.triples[triple] * weight, len(words)) + self.bias
+        values = np.bincount(owner, self.triples[triple] * weight, len(words)) + self.bias
+        values[np.bincount(owner, minlength=len(words)) == 0] = HARMLESS
+        return values
 
     def highest(self, texts: list[str]) -> np.ndarray:
-        """The highest decision value in each text; the bias, as of an unknown word, if it has none."""
+        """The highest decision value in each text; ``HARMLESS`` if it has no word."""
         if len(self._known) > self.max_words:
             self._known.clear()
         tokens = []
@@ -115,9 +119,9 @@ class SubsequenceSVM:
             values = self.words([word for words in read for word in words])
             starts = np.cumsum([0, *map(len, read)])
             for token, a, b in zip(some, starts, starts[1:]):
-                self._known[token] = float(values[a:b].max()) if b > a else self.bias
+                self._known[token] = float(values[a:b].max()) if b > a else HARMLESS
         look = self._known.__getitem__
-        return np.array([max(map(look, own), default=self.bias) for own in tokens])
+        return np.array([max(map(look, own), default=HARMLESS) for own in tokens])
 
     def scores(self, texts: list[str]) -> np.ndarray:
         if not len(self.weights):
