@@ -1,6 +1,7 @@
 """Column expressions for hour labels, months and exact volume sums."""
 
 from meterflow.functions.hours import (
+    beyond_exact,
     exact,
     exact_sum,
     floor_hour_label,
@@ -12,9 +13,11 @@ from meterflow.functions.hours import (
     month_start_label,
     next_month_start,
     parse_hour_label,
+    utc,
 )
 
 __all__ = [
+    "beyond_exact",
     "exact",
     "exact_sum",
     "floor_hour_label",
@@ -26,4 +29,5 @@ __all__ = [
     "month_start_label",
     "next_month_start",
     "parse_hour_label",
+    "utc",
 ]

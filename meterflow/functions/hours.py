@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import calendar
 import re
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from meterflow.model import HOUR_FORMAT
@@ -55,9 +55,21 @@ def exact(x: Column) -> Column:
     return x.try_cast(EXACT_TYPE)
 
 
-def exact_sum(x: Column) -> Column:
-    """Sum of volumes in exact decimal arithmetic, returned as a double."""
-    return F.sum(exact(x)).cast("double")
+def beyond_exact(x: Column) -> Column:
+    """What the decimal of a finite volume leaves out: nothing, unless it is huge or has over six decimals."""
+    return F.when(is_finite(x), F.coalesce(x - exact(x).cast("double"), x))
+
+
+def exact_sum(x: Column, over: WindowSpec | None = None) -> Column:
+    """Sum of volumes as a double, in exact decimal arithmetic as far as decimals reach.
+
+    What they leave out is added as doubles. For ordinary volumes that is zero,
+    so their totals don't depend on the order of the rows.
+    """
+    whole, rest = F.sum(exact(x)), F.sum(beyond_exact(x))
+    if over is not None:
+        whole, rest = whole.over(over), rest.over(over)
+    return F.coalesce(whole.cast("double"), F.when(rest.isNotNull(), 0.0)) + F.coalesce(rest, F.lit(0.0))
 
 
 def floor_hour_label(value: datetime | str) -> str:
@@ -66,7 +78,12 @@ def floor_hour_label(value: datetime | str) -> str:
         if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}", value):
             return value
         value = datetime.fromisoformat(value)
-    return value.strftime("%Y-%m-%d-%H")
+    return utc(value).strftime("%Y-%m-%d-%H")
+
+
+def utc(value: datetime) -> datetime:
+    """``value`` without its offset, as UTC; a time without one is UTC already."""
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
 
 
 def _label_time(label: str) -> datetime:

@@ -14,19 +14,28 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions import floor_hour_label, hour_label, is_finite, parse_hour_label
+from meterflow.functions import floor_hour_label, hour_label, is_finite, parse_hour_label, utc
 from meterflow.model import DRIFT_LIMIT_MINUTES, LATENESS_DAYS, READING_FIELDS
 
 T = "ingestion_time"
 
 
+def _instant(bound: datetime | str) -> datetime:
+    """The time a window bound names, in UTC; an hour label is the start of its hour."""
+    if isinstance(bound, str):
+        if bound[10:11] == "-":
+            return datetime.strptime(bound, "%Y-%m-%d-%H")
+        bound = datetime.fromisoformat(bound)
+    return utc(bound)
+
+
 def window_labels(start: datetime | str, end: datetime | str) -> tuple[str, str]:
     """Floor both bounds of an ingestion window to hour labels.
 
     A window ending before it starts is a scheduling error, not an empty run.
     """
     start_label, end_label = floor_hour_label(start), floor_hour_label(end)
-    if end_label < start_label:
+    if end_label < start_label or _instant(end) < _instant(start):
         raise ValueError(f"ingestion window ends before it starts: {start} > {end}")
     return start_label, end_label
 

@@ -171,8 +171,9 @@ def meter_clock_drift(raw: DataFrame) -> DataFrame:
 
 
 def canonical_customer_id(c):
-    """Customer id without surrounding white space, upper-cased."""
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Customer id without surrounding white space, each letter in its one-letter upper case if it has one."""
+    letters = F.split(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), "")
+    return F.array_join(F.transform(letters, lambda x: F.when(F.char_length(F.upper(x)) == 1, F.upper(x)).otherwise(x)), "")
 
 
 def customer_id_variants(raw: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions import exact, exact_sum, month_of, next_month_start
+from meterflow.functions import beyond_exact, exact, exact_sum, month_of, next_month_start
 from meterflow.model import LATENESS_DAYS
 from meterflow.operators.admission import admit_readings
 from meterflow.operators.ledger import LEDGER_COLUMNS, dedup_readings
@@ -43,10 +43,10 @@ def _month_window() -> Window:
 
 def month_to_date(hourly: DataFrame) -> DataFrame:
     """Add ``cumulative_usage_gallons``: the running total within each calendar month."""
-    running = F.sum(exact(F.col("total_usage_gallons"))).over(_month_window())
+    running = exact_sum(F.col("total_usage_gallons"), _month_window())
     return (
         hourly.withColumn("usage_month", month_of(F.col("recording_hour")))
-        .withColumn("cumulative_usage_gallons", running.cast("double"))
+        .withColumn("cumulative_usage_gallons", running)
         .drop("usage_month")
     )
 
@@ -59,30 +59,36 @@ def carry_forward(hourly: DataFrame, lo: str, seed: DataFrame | None = None) ->
     rows of ``lo``'s month before ``lo``. Each customer's seed is its total at
     its last hour before ``lo`` in that month, or 0; later months restart at 0.
     """
+    total = F.col("total_usage_gallons")
     month_start = lo[:7] + "-01-00"
     before = (F.col("recording_hour") >= month_start) & (F.col("recording_hour") < lo)
     if seed is None:
         seeds = (
             hourly.where(before)
             .groupBy("customer_id")
-            .agg(F.sum(exact(F.col("total_usage_gallons"))).alias("_seed"))
+            .agg(F.sum(exact(total)).alias("_seed"), F.sum(beyond_exact(total)).alias("_seed_rest"))
         )
     else:
         seeds = (
             seed.where(before)
             .groupBy("customer_id")
-            .agg(F.max_by(exact(F.col("cumulative_usage_gallons")), "recording_hour").alias("_seed"))
+            .agg(F.max_by("cumulative_usage_gallons", "recording_hour").alias("_last"))
+            .select("customer_id", exact(F.col("_last")).alias("_seed"), beyond_exact(F.col("_last")).alias("_seed_rest"))
         )
     suffix = hourly.where(F.col("recording_hour") >= lo).withColumn(
         "usage_month", month_of(F.col("recording_hour"))
     )
-    running = F.sum(exact(F.col("total_usage_gallons"))).over(_month_window())
-    start_value = F.when(F.col("usage_month") == lo[:7], F.coalesce(F.col("_seed"), F.lit(0)))
+    zero, month = F.lit(0), _month_window()
+
+    def since_start(seed: str, part: Column) -> Column:
+        start = F.when(F.col("usage_month") == lo[:7], F.col(seed))
+        return (F.coalesce(start, zero) + F.coalesce(F.sum(part).over(month), zero)).cast("double")
+
     return (
         suffix.join(seeds, "customer_id", "left")
         .withColumn(
             "cumulative_usage_gallons",
-            (F.coalesce(start_value, F.lit(0)) + running).cast("double"),
+            since_start("_seed", exact(total)) + since_start("_seed_rest", beyond_exact(total)),
         )
         .select("customer_id", "recording_hour", "cumulative_usage_gallons")
     )

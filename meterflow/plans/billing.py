@@ -66,6 +66,10 @@ class BillingStore:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def streamed_quarantine(self) -> str:
+        return f"{self.root}/quarantine_by_batch"
+
     def read_ledger(self, spark: SparkSession) -> DataFrame:
         return tables.read_table(spark, self.ledger, LEDGER_SCHEMA)
 
@@ -76,7 +80,12 @@ class BillingStore:
         return tables.read_table(spark, self.cumulative, CUMULATIVE_SCHEMA)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return tables.read_table(spark, self.quarantine, QUARANTINE_SCHEMA)
+        """Deliveries refused by window runs and by stream batches."""
+        refused = [
+            tables.read_table(spark, path, QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
+            for path in (self.quarantine, self.streamed_quarantine)
+        ]
+        return refused[0].union(refused[1])
 
     def read_usage(self, spark: SparkSession) -> DataFrame:
         """Hourly and month-to-date values side by side, one row per customer and hour."""
@@ -145,9 +154,15 @@ def seed_store(spark: SparkSession, store: BillingStore, ledger: DataFrame) -> N
         list(pool.map(lambda w: tables.write_partitioned(w[0], w[1], "append"), writes))
 
 
-def _write_quarantine(classified: DataFrame, store: BillingStore) -> None:
+def _write_quarantine(classified: DataFrame, store: BillingStore, batch: int | None) -> None:
+    """Replace what the same run refused before: a window's hours, or one stream batch.
+
+    Files of an hour can reach a stream in several batches, so each batch has
+    hour folders of its own.
+    """
     rejects = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
-    tables.write_partitioned(rejects, store.quarantine, "overwrite", "ingestion_hour")
+    path = store.quarantine if batch is None else f"{store.streamed_quarantine}/batch={batch}"
+    tables.write_partitioned(rejects, path, "overwrite", "ingestion_hour")
 
 
 def add_to_ledger(
@@ -191,12 +206,14 @@ def process_deliveries(
     store: BillingStore,
     deliveries: DataFrame,
     keys: Sequence[str] = ("record_id",),
+    batch: int | None = None,
 ) -> RunSummary:
     """Quarantine, deduplicate, store and restate one batch of deliveries.
 
     ``keys`` identifies a reading within the batch: ``record_id`` for a
     window run, the ledger key for stream batches, whose result must not
-    depend on where the stream was cut into batches.
+    depend on where the stream was cut into batches. ``batch`` is a stream
+    batch's number.
     """
     classified = (
         with_reject_reason(deliveries)
@@ -217,7 +234,7 @@ def process_deliveries(
             hours=sorted(r.h for r in seen if not r.refused), rejected=any(r.refused for r in seen)
         )
         if summary.rejected:
-            _write_quarantine(classified, store)
+            _write_quarantine(classified, store, batch)
         if summary.empty:
             return summary
         admitted = classified.where(F.col("reason").isNull()).drop("reason", "source_file")

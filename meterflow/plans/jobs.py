@@ -14,10 +14,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions import month_end_label, month_start_label
+from meterflow.functions import exact, month_end_label, month_start_label
 from meterflow.model import HOURLY_SCHEMA, CUMULATIVE_SCHEMA, LEDGER_SCHEMA, READING_FIELDS
 from meterflow.operators import admission, diagnostics, ledger as ledger_ops, report, restate, rollup
-from meterflow.plans.billing import BillingStore, TableLog, JsonlLog, run_window, seed_store
+from meterflow.plans.billing import QUARANTINE_SCHEMA, BillingStore, TableLog, JsonlLog, run_window, seed_store
 from meterflow.plans.replay import (
     backfill_by_day as run_backfill,
     ingested_before,
@@ -59,6 +59,8 @@ def _usage(ledger: DataFrame) -> DataFrame:
 
 def _whole_log_window(readings: DataFrame) -> tuple[str, str]:
     lo, hi = label_bounds(readings)
+    if hi is None:  # no delivery has an hour: a window that holds none changes nothing
+        return "1970-01-01-00", "1970-01-01-00"
     end = datetime.strptime(hi, "%Y-%m-%d-%H") + timedelta(hours=1)
     return lo, end.strftime("%Y-%m-%d-%H")
 
@@ -98,8 +100,7 @@ def quarantine_rejects(spark, sf_dir):
     path = work_dir(spark, "quarantine") + "/quarantine"
     rejects = admission.quarantine(_readings(spark, sf_dir))
     tables.write_partitioned(rejects, path, "overwrite", "ingestion_hour")
-    stored = spark.read.parquet(path)
-    return stored.select(*RAW_COLUMNS, "reason")
+    return tables.read_table(spark, path, QUARANTINE_SCHEMA).select(*RAW_COLUMNS, "reason")
 
 
 def recording_hour_rekey(spark, sf_dir):
@@ -207,7 +208,8 @@ def bill_changes_after_close(spark, sf_dir):
     a = at_close.select("customer_id", "usage_month", F.col("billed_usage_gallons").alias("at_close_gallons"))
     b = final.select("customer_id", "usage_month", F.col("billed_usage_gallons").alias("final_gallons"))
     both = a.join(b, ["customer_id", "usage_month"], "full")
-    delta = F.coalesce(F.col("final_gallons"), F.lit(0.0)) - F.coalesce(F.col("at_close_gallons"), F.lit(0.0))
+    before, after = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("at_close_gallons", "final_gallons"))
+    delta = F.coalesce((exact(after) - exact(before)).cast("double"), after - before)
     return both.where(~F.col("at_close_gallons").eqNullSafe(F.col("final_gallons"))).select(
         "customer_id", "usage_month", "at_close_gallons", "final_gallons", delta.alias("delta_gallons")
     )
@@ -471,7 +473,8 @@ def backfill_by_day(spark, sf_dir):
     store = _seeded_store(spark, sf_dir, "backfill")
     readings = _readings(spark, sf_dir)
     lo, hi = label_bounds(readings)
-    run_backfill(spark, store, _landed_log(spark, readings, "backfill-log"), lo[:10], hi[:10])
+    if hi is not None:
+        run_backfill(spark, store, _landed_log(spark, readings, "backfill-log"), lo[:10], hi[:10])
     return _final_usage(spark, store)
 
 

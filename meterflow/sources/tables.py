@@ -60,8 +60,6 @@ def read_hours(
     """
     if lo is not None and hi is not None and column == HOUR and len(lo) == len(hi) == 13:
         hours = hour_labels_between(lo, _next_hour(hi))
-        if len(hours) <= HOUR_GLOB_LIMIT:
-            return _read_globbed(spark, path, schema, hours, column)
         days = sorted({h[:10] + "*" for h in hours})
         return _read_globbed(spark, path, schema, days, column).where(F.col(column).between(lo, hi))
     df = read_table(spark, path, schema)
@@ -76,11 +74,6 @@ def _next_hour(label: str) -> str:
     return (datetime.strptime(label, "%Y-%m-%d-%H") + timedelta(hours=1)).strftime("%Y-%m-%d-%H")
 
 
-# Up to this many hours are named one by one in a read; longer lists name
-# their days instead, so a read never builds thousands of glob alternatives.
-HOUR_GLOB_LIMIT = 256
-
-
 def _read_globbed(
     spark: SparkSession, path: str, schema: StructType, names: list[str], column: str
 ) -> DataFrame:
@@ -98,15 +91,12 @@ def read_hour_set(
 ) -> DataFrame:
     """Stored rows of the given hour partitions only.
 
-    The folders are named in a glob (their hours, or their days for long
-    lists), so only they are listed; the rest of the table's history is never
-    touched. Hours with no folder are skipped.
+    The folders of their days are named in a glob, so only they are listed; the
+    rest of the table's history is never touched. Hours with no folder are skipped.
     """
     hours = sorted(set(hours))
     if not hours:
         return spark.createDataFrame([], schema)
-    if len(hours) <= HOUR_GLOB_LIMIT:
-        return _read_globbed(spark, path, schema, hours, column)
     days = sorted({h[:10] + "*" for h in hours})
     return _read_globbed(spark, path, schema, days, column).where(F.col(column).isin(hours))
 

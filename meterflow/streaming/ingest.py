@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
-from meterflow.functions import exact, exact_sum, hour_label, month_end_label, month_of, month_start_label
+from meterflow.functions import exact_sum, hour_label, month_end_label, month_of, month_start_label
 from meterflow.model import HOURLY_SCHEMA, LEDGER_KEY, STREAM_WATERMARK
 from meterflow.operators.admission import admitted, with_recording_hour, with_reject_reason
 from meterflow.operators.ledger import dedup_readings
@@ -36,6 +36,7 @@ DEDUP_SCHEMA = StructType(
         StructField("usage_gallons", DoubleType()),
         StructField("ingestion_hour", StringType()),
         StructField("recording_hour", StringType()),
+        StructField("batch_id", StringType()),
     ]
 )
 
@@ -92,7 +93,7 @@ def billing_handler(spark: SparkSession, store: BillingStore) -> Callable[[DataF
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_deliveries(spark, store, batch, LEDGER_KEY)
+        process_deliveries(spark, store, batch, LEDGER_KEY, batch_id)
 
     return handle
 
@@ -102,19 +103,18 @@ PROGRESS_SCHEMA = StructType(
 )
 
 
-def _newest_event(spark: SparkSession, path: str):
-    """Newest recording time stored by earlier batches, from the small progress table."""
+def _state_hours(spark: SparkSession, path: str, batch_id: int) -> tuple[str, str] | None:
+    """First and last recording hour that batches before ``batch_id`` may still be asked about."""
     progress = tables.read_table(spark, f"{path}_progress", PROGRESS_SCHEMA)
-    return progress.agg(F.max("newest_event")).first()[0]
-
-
-def _record_progress(spark: SparkSession, path: str, batch_id: int, newest) -> None:
-    row = spark.createDataFrame([(newest, str(batch_id))], PROGRESS_SCHEMA)
-    tables.write_partitioned(row, f"{path}_progress", "overwrite", "batch_id")
+    newest = F.max("newest_event")
+    delay = F.make_dt_interval(F.lit(0), F.lit(int(WATERMARK_DELAY.total_seconds() // 3600)))
+    earlier = progress.where(F.col("batch_id").cast("long") < batch_id)
+    row = earlier.agg(hour_label(newest - delay).alias("first"), hour_label(newest).alias("last")).first()
+    return None if row["last"] is None else (row["first"], row["last"])
 
 
 def append_first_seen(spark: SparkSession, batch: DataFrame, path: str, batch_id: int = 0) -> list[str]:
-    """Append batch survivors whose ``record_id`` is not in the deduplicated table yet.
+    """Store batch survivors whose ``record_id`` no earlier batch stored.
 
     Admission runs first, so every row here is within 7 days and 65 minutes of
     its ingestion hour and none is late for the watermark. Within the batch
@@ -122,34 +122,35 @@ def append_first_seen(spark: SparkSession, batch: DataFrame, path: str, batch_id
     stored wins, which is the earliest ingestion hour as the log is streamed
     in ingestion order.
 
-    The state consulted is bounded by the watermark: as in Spark's own
-    stateful operators it comes from earlier batches (newest stored event
-    minus the delay), and only the stored hours from it to the newest stored
-    hour are read. The newest event per batch is kept in a small progress
-    table, replaced per batch id, so finding it never scans the state.
-    Returns the recording hours that received rows.
+    A batch consults only rows and progress of the batches before it, from the
+    watermark to their newest event, and replaces its own partitions (recording
+    hour and batch). Replayed after a stop at any step it therefore finds the
+    same state and stores the same rows. Hour labels are computed by Spark, in
+    the session's time zone. Returns the recording hours of all admitted rows,
+    stored before or not, so a replay restates them too.
     """
-    rows = with_recording_hour(admitted(batch)).select(*DEDUP_SCHEMA.fieldNames()).persist()
+    rows = with_recording_hour(admitted(batch)).withColumn("batch_id", F.lit(str(batch_id)))
+    rows = rows.select(*DEDUP_SCHEMA.fieldNames()).persist()
     try:
-        batch_newest = rows.agg(F.max("recording_time")).first()[0]
-        if batch_newest is None:
+        hours = sorted(r[0] for r in rows.select("recording_hour").distinct().collect())
+        if not hours:
             return []
-        survivors = dedup_readings(rows, ["record_id"])
-        newest = _newest_event(spark, path)
-        if newest is None:
-            state = spark.createDataFrame([], DEDUP_SCHEMA)
-        else:
-            floor = (newest - WATERMARK_DELAY).strftime("%Y-%m-%d-%H")
-            state = tables.read_hours(spark, path, DEDUP_SCHEMA, floor, newest.strftime("%Y-%m-%d-%H"))
-        new = survivors.join(state.select("record_id"), "record_id", "left_anti").persist()
-        try:
-            hours = sorted(r[0] for r in new.select("recording_hour").distinct().collect())
-            if hours:
-                tables.write_partitioned(new.select(*DEDUP_SCHEMA.fieldNames()), path, "append")
-            _record_progress(spark, path, batch_id, max(batch_newest, newest or batch_newest))
-            return hours
-        finally:
-            new.unpersist()
+        new = dedup_readings(rows, ["record_id"])
+        if bounds := _state_hours(spark, path, batch_id):
+            state = tables.read_hours(spark, path, DEDUP_SCHEMA, *bounds)
+            state = state.where(F.col("batch_id").cast("long") < batch_id)
+            new = new.join(state.select("record_id"), "record_id", "left_anti")
+        (
+            new.select(*DEDUP_SCHEMA.fieldNames())
+            .hint("rebalance", "recording_hour")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("recording_hour", "batch_id")
+            .parquet(path)
+        )
+        progress = rows.groupBy("batch_id").agg(F.max("recording_time").alias("newest_event"))
+        tables.write_partitioned(progress.select("newest_event", "batch_id"), f"{path}_progress", "overwrite", "batch_id")
+        return hours
     finally:
         rows.unpersist()
 
@@ -166,7 +167,7 @@ def dedup_handler(spark: SparkSession, path: str) -> Callable[[DataFrame, int],
 def hourly_upsert_handler(spark: SparkSession, dedup_path: str, hourly_path: str):
     """Batch handler that deduplicates and upserts one-hour usage windows per customer.
 
-    The hours that received readings are re-summed from the deduplicated
+    The hours of the batch's readings are re-summed from the deduplicated
     table and their partitions replaced, so every key of a touched hour holds
     its current total, keys of other hours keep their rows, and a replayed
     batch writes the same values again.
@@ -203,7 +204,7 @@ def monthly_bills_handler(spark: SparkSession, store: BillingStore, bills_path:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        summary = process_deliveries(spark, store, batch, LEDGER_KEY)
+        summary = process_deliveries(spark, store, batch, LEDGER_KEY, batch_id)
         if summary.empty:
             return
         months = sorted({h[:7] for h in summary.hours})
@@ -214,7 +215,7 @@ def monthly_bills_handler(spark: SparkSession, store: BillingStore, bills_path:
         bills = (
             hourly.withColumn("usage_month", month_of(F.col("recording_hour")))
             .groupBy("customer_id", "usage_month")
-            .agg(F.sum(exact(F.col("total_usage_gallons"))).cast("double").alias("billed_usage_gallons"))
+            .agg(exact_sum(F.col("total_usage_gallons")).alias("billed_usage_gallons"))
         )
         tables.replace_partitions(spark, bills, bills_path, BILLS_SCHEMA, column="usage_month")
 

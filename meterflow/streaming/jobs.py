@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.functions import exact_sum
 from meterflow.model import READING_FIELDS
 from meterflow.operators.ledger import LEDGER_COLUMNS
-from meterflow.plans.billing import BillingStore, seed_store
+from meterflow.plans.billing import QUARANTINE_SCHEMA, BillingStore, seed_store
 from meterflow.plans.jobs import USAGE_COLUMNS, read_input
 from meterflow.session import work_dir
 from meterflow.sources import tables
@@ -95,7 +95,7 @@ def stream_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = f"{base}/raw"
     for _ in land_in_order(read_input(spark, sf_dir, "meter_readings"), root):
         ingest.quarantine_stream(ingest.reading_stream(spark, root), f"{base}/quarantine", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/quarantine").select(
+    return tables.read_table(spark, f"{base}/quarantine", QUARANTINE_SCHEMA).select(
         *READING_FIELDS, "ingestion_hour", "source_file", "reason"
     )
 
