@@ -53,15 +53,20 @@ def rotations(rows: np.ndarray, tables: int, seed: int = 9) -> Iterator[np.ndarr
         yield turned
 
 
-def candidates(queries: np.ndarray, vectors: np.ndarray, longest: float, tables: int, share: float) -> np.ndarray:
-    """Which vectors lie in a cell that each query looks into."""
-    lengths = np.linalg.norm(vectors, axis=1)
-    lack = np.sqrt(np.maximum(longest**2 - lengths**2, 0))
-    found = np.zeros((len(queries), len(vectors)), dtype=bool)
-    turned_queries = rotations(np.pad(queries, ((0, 0), (0, 1))), tables)
-    for q, v in zip(turned_queries, rotations(np.column_stack([vectors, lack]), tables)):
+def cells_of(vectors: np.ndarray, longest: float, tables: int) -> list[np.ndarray]:
+    """In each table, the signed axis nearest to each vector."""
+    lack = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
+    cells = []
+    for v in rotations(np.column_stack([vectors, lack]), tables):
         axis = np.abs(v).argmax(axis=1)
-        cell = np.where(v[np.arange(len(v)), axis] >= 0, axis, axis + v.shape[1])
+        cells.append(np.where(v[np.arange(len(v)), axis] >= 0, axis, axis + v.shape[1]))
+    return cells
+
+
+def candidates(queries: np.ndarray, cells: list[np.ndarray], share: float) -> np.ndarray:
+    """Which vectors, given by their ``cells``, lie in a cell that each query looks into."""
+    found = np.zeros((len(queries), len(cells[0])), dtype=bool)
+    for q, cell in zip(rotations(np.pad(queries, ((0, 0), (0, 1))), len(cells)), cells):
         signed = np.hstack([q, -q])
         probes = max(1, round(share * signed.shape[1]))
         looked = signed >= np.partition(signed, -probes, axis=1)[:, -probes, None]
@@ -97,9 +102,10 @@ def nearest(
         if asked.num_rows and held.num_rows:
             q, v = matrix(asked["embedding"]), matrix(held["embedding"])
             q_ids, v_ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
+            cells = cells_of(v, longest, tables)
             for at in range(0, len(q), 256):
                 some, ids = q[at : at + 256], q_ids[at : at + 256]
-                seen = candidates(some, v, longest, tables, share) & (ids[:, None] != v_ids)
+                seen = candidates(some, cells, share) & (ids[:, None] != v_ids)
                 scores = np.where(seen, some @ v.T, -np.inf)
                 kth = np.partition(scores, -min(k, len(v)), axis=1)[:, -min(k, len(v))]
                 # Products of a matrix can differ in the last digit between equal vectors.
