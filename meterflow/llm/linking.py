@@ -22,25 +22,25 @@ def components(links: DataFrame, space: Workspace, name: str = "components") ->
     """
     greater, smaller = F.greatest("a", "b"), F.least("a", "b")
     edges = space.save(links.where("a <> b").select(greater.alias("a"), smaller.alias("b")).distinct(), f"{name}-0")
-    state = _fingerprint(edges)
-    for turn in range(1, 100):
+    turn = 0
+    while not _only_stars(edges):
+        turn += 1
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         moved = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = space.save(moved.union(lowest).distinct(), f"{name}-{turn}")
-        before, state = state, _fingerprint(edges)
-        if state == before:
-            break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-    return tuple(edges.agg(F.count("*"), digest).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has a single ``b`` and no ``b`` is an ``a`` elsewhere."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("leaf")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("leaf").alias("leaf"), F.count("*").alias("links"))
+    return nodes.where("leaf > 1 or (leaf = 1 and links > 1)").isEmpty()
 
 
 def connect(
