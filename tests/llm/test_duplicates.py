@@ -87,6 +87,23 @@ def test_one_near_line_stays(spark):
     assert {r.doc_id: r.text for r in left.collect()} == {0: f"first\n{line}\n", 1: "other words here", 2: None, 3: "", 4: ""}
 
 
+def _check_lines(spark, lines):
+    sets = [{t[i : i + 5] for i in range(max(1, len(t) - 4))} for t in lines]
+    want = _smallest(range(len(lines)), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+    got = near_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.kept} == set(want.values())
+    component = {r.doc_id: r.component for r in got}
+    assert all((component[a] == component[b]) == (want[a] == want[b]) for a in want for b in want)
+
+
+def test_near_lines_match_brute_force(spark):
+    # Made up: one word changed or added in short lines, signs beyond 16 bits, lines shorter than a window.
+    words = _words(6, 18)
+    lines = [" ".join(words), " ".join([*words[:9], "changed", *words[10:]]), " ".join([*words[:4], "added", *words[4:]])]
+    smile = "😀 smile " + " ".join(words[:6])
+    _check_lines(spark, [*lines, smile, smile + "!", "abc", "abd", "é"])
+
+
 def _vectors():
     """Made-up vectors: random ones, copies, near copies at known angles, and unusable ones."""
     random_ = np.random.default_rng(3)
