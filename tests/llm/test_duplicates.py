@@ -104,6 +104,12 @@ def test_near_lines_match_brute_force(spark):
     _check_lines(spark, [*lines, smile, smile + "!", "abc", "abd", "é"])
 
 
+def test_lines_that_only_start_alike_stay(spark):
+    # Made up: long runs of letters with the same start.
+    starts = ["ACGTTGCAACGT" + "GATTACCA" * 9, "ACGTTGCAACGT" + "CTGCGGTA" * 9]
+    _check_lines(spark, ["internationally", "internationalisation", *starts])
+
+
 def _vectors():
     """Made-up vectors: random ones, copies, near copies at known angles, and unusable ones."""
     random_ = np.random.default_rng(3)
