@@ -4,7 +4,7 @@ Three rounds of random signs and a fast Hadamard transform rotate a vector about
 as well as a random rotation would. The signed axis it then lies nearest to is
 its cell. Each of several tables rotates in its own way. A query looks into the
 cells of the axes nearest to it in every table and ranks what it finds there by
-the exact inner product.
+the exact inner product. If that is less than what was asked for, it ranks all.
 
 The largest inner product isn't the smallest angle unless all vectors are
 equally long. One more coordinate makes them so: it takes up what a vector lacks
@@ -81,7 +81,8 @@ def nearest(
 
     Queries are the rows of ``table`` (``vec_id``, ``embedding``) where
     ``is_query`` holds; candidates all others. Each query looks into ``share`` of
-    the cells of each table. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
+    the cells of each table; one that finds fewer than ``k`` there looks at all
+    vectors. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; of equal scores the smaller id comes first. Null, zero, not finite
     or too short vectors and rows without an id take no part; a row that repeats
     the query's id isn't a candidate.
@@ -105,7 +106,11 @@ def nearest(
             cells = cells_of(v, longest, tables)
             for at in range(0, len(q), 256):
                 some, ids = q[at : at + 256], q_ids[at : at + 256]
-                seen = candidates(some, cells, share) & (ids[:, None] != v_ids)
+                others = ids[:, None] != v_ids
+                seen = candidates(some, cells, share) & others
+                # If all blocks together hold too few, so does each, and all vectors are ranked.
+                few = seen.sum(axis=1) < k
+                seen[few] = others[few]
                 scores = np.where(seen, some @ v.T, -np.inf)
                 kth = np.partition(scores, -min(k, len(v)), axis=1)[:, -min(k, len(v))]
                 # Products of a matrix can differ in the last digit between equal vectors.

@@ -148,3 +148,10 @@ def test_nearest_match_brute_force(spark):
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == order
 
 
+def test_all_of_a_few_vectors_are_found(spark):
+    rows = _vectors()[:15]
+    rows.append((15, [-x for x in rows[0][1]]))
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
+    assert {r.vec_id for r in got} == set(range(1, 16)) and max(got, key=lambda r: r["rank"]).vec_id == 15
+
+
