@@ -98,26 +98,28 @@ def near_vectors(table: DataFrame, least: float = 0.9, tables: int = 5, scale: f
 
     One row per input row: ``vec_id``, ``n_links`` (other vectors linked with
     it), ``component_id`` (the smallest id reachable, its own included) and
-    ``kept`` (whether that is its own id). Vectors that are null, zero, not finite
-    or too short, and rows without an id, have no links. Rows that repeat an id
-    count as vectors of their own but share a component.
+    ``kept`` (whether that is its own id). Vectors that are null, zero or not
+    finite, and rows without an id, have no links, nor have vectors of different
+    widths with each other. Rows that repeat an id count as vectors of their own
+    but share a component.
     """
     spark = table.sparkSession
     space = Workspace(spark, "near-vectors")
     sound = sound_vectors(table)
-    nodes = sound.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    nodes = sound.groupBy("embedding", "width").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = space.save(nodes, "nodes")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors = matrix(batch["embedding"])
-            unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            codes = cell_codes(unit, tables, scale)
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(list(codes), pa.list_(pa.int64()))], names=["node", "codes"])
-
-    codes = space.save(nodes.select("node", "embedding").mapInArrow(place, "node long, codes array<long>"), "codes")
+            widths = batch["width"].to_numpy()
+            for width in np.unique(widths):
+                some = batch.filter(pa.array(widths == width))
+                vectors = matrix(some["embedding"])
+                unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+                codes = cell_codes(unit, tables, scale)
+                yield pa.RecordBatch.from_arrays([some["node"], pa.array(list(codes), pa.list_(pa.int64()))], names=["node", "codes"])
+
+    codes = space.save(nodes.select("node", "embedding", "width").mapInArrow(place, "node long, codes array<long>"), "codes")
     cells = codes.select("node", F.explode(F.array_distinct("codes")).alias("code"))
     sizes = cells.groupBy("code").agg(F.count("*").alias("n")).where("n > 1")
     part = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -150,7 +152,7 @@ def near_vectors(table: DataFrame, least: float = 0.9, tables: int = 5, scale: f
         return pa.table([pa.array(x, pa.int64()) for x in columns], names=["node", "links", "to"])
 
     full = cells.join(codes, "node").join(nodes, "node")
-    found = full.groupBy("group").applyInArrow(compare, "node long, links long, to long")
+    found = full.groupBy("width", "group").applyInArrow(compare, "node long, links long, to long")
     found = space.save(found.groupBy("node", "to").agg(F.sum("links").alias("links")), "found")
     labels = components(found.select(F.col("node").alias("a"), F.col("to").alias("b")), space)
     counts = found.groupBy("node").agg(F.sum("links").alias("links")).join(labels, "node", "left")

@@ -83,15 +83,16 @@ def nearest(
     ``is_query`` holds; candidates all others. Each query looks into ``share`` of
     the cells of each table; one that finds fewer than ``k`` there looks at all
     vectors. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``; of equal scores the smaller id comes first. Null, zero, not finite
-    or too short vectors and rows without an id take no part; a row that repeats
-    the query's id isn't a candidate.
+    ``score``; of equal scores the smaller id comes first. Null, zero or not finite
+    vectors and rows without an id take no part; a vector of another width than
+    the query and a row that repeats the query's id aren't candidates.
     """
     sound = sound_vectors(table)
     queries = sound.where(is_query)
     size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    n, longest = sound.agg(F.count("*"), F.max(size)).first()
-    across, down = max(1, -(-n // VECTORS_PER_BLOCK)), max(1, -(-queries.count() // QUERIES_PER_BLOCK))
+    widths = sound.groupBy("width").agg(F.count("*").alias("n"), F.max(size).alias("longest")).collect()
+    longest_of = {r.width: r.longest for r in widths}
+    across, down = max(1, -(-sum(r.n for r in widths) // VECTORS_PER_BLOCK)), max(1, -(-queries.count() // QUERIES_PER_BLOCK))
 
     def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         """Each row in one of ``blocks``, and there once for every one of ``others``."""
@@ -102,6 +103,7 @@ def nearest(
         columns: list[list[np.ndarray]] = [[], [], []]
         if asked.num_rows and held.num_rows:
             q, v = matrix(asked["embedding"]), matrix(held["embedding"])
+            longest = longest_of[v.shape[1]]
             q_ids, v_ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
             cells = cells_of(v, longest, tables)
             for at in range(0, len(q), 256):
@@ -124,8 +126,8 @@ def nearest(
         joined = [np.concatenate(c) if c else np.zeros(0) for c in columns]
         return pa.table([pa.array(joined[0], pa.int64()), pa.array(joined[1], pa.int64()), pa.array(joined[2], pa.float64())], names=["query_id", "vec_id", "score"])
 
-    asked = dealt(queries, "down", down, "across", across).groupBy("down", "across")
-    held = dealt(sound, "across", across, "down", down).groupBy("down", "across")
+    asked = dealt(queries, "down", down, "across", across).groupBy("width", "down", "across")
+    held = dealt(sound, "across", across, "down", down).groupBy("width", "down", "across")
     found = asked.cogroup(held).applyInArrow(best, RESULT)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 
 def sound_vectors(table: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` (doubles) of the rows with an id and a usable vector.
+    """``vec_id``, ``embedding`` (doubles) and its ``width`` of the rows with an id and a usable vector.
 
-    Null and zero vectors, those with a null, NaN or infinite component, and
-    those shorter than the longest of the table are not usable.
+    Null and zero vectors and those with a null, NaN or infinite component are
+    not usable. Only vectors of the same width can be compared.
     """
     parts = F.col("embedding")
     wrong = F.exists(parts, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = table.select(table["vec_id"].cast("long").alias("vec_id"), table["embedding"].cast("array<double>").alias("embedding"))
     rows = rows.where(F.col("vec_id").isNotNull() & parts.isNotNull() & ~wrong & F.exists(parts, lambda x: x != 0))
-    longest = rows.agg(F.max(F.size(parts))).first()[0]
-    return rows.where(F.size(parts) == F.lit(longest))
+    return rows.withColumn("width", F.size(parts))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

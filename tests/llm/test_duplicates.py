@@ -148,6 +148,15 @@ def test_nearest_match_brute_force(spark):
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == order
 
 
+def test_vectors_are_compared_within_their_width(spark):
+    # Made up: two short vectors and two of another width, each pair alike.
+    rows = [(1, [1.0, 0.0, 0.1]), (2, [1.0, 0.1, 0.0]), (3, [1.0, 0.0, 0.0, 0.1]), (4, [1.0, 0.0, 0.1, 0.0]), (5, [2.0] * 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+    found = nearest(table, F.col("vec_id") % 2 == 1).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(1, 2), (3, 4)}
+
+
 def test_all_of_a_few_vectors_are_found(spark):
     rows = _vectors()[:15]
     rows.append((15, [-x for x in rows[0][1]]))
