@@ -207,6 +207,16 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is the smallest of their group."""
-    gone = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    """One row of ``docs``, with all its columns, for each group: one with the smallest id.
+
+    Rows without an id come last. Rows are told apart by a number of their own,
+    so ids may repeat or be missing.
+    """
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("number"))
+    # Written, as the numbers could differ if they were given again.
+    rows = Workspace(docs.sparkSession, "one-of-each").save(rows, "rows")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "doc.text"), percent)
+    own = rows.select("number", F.col("doc.doc_id").cast("long").alias("doc_id"))
+    own = own.join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+    first = own.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("doc.*")

@@ -52,6 +52,14 @@ def test_near_documents_match_brute_force(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(want.values())
 
 
+def test_one_document_stays_without_unique_ids(spark):
+    # Made up: copies without an id, a repeated row, and a group with and without ids.
+    a, b, c = (" ".join(_words(seed, 30)) for seed in (11, 12, 13))
+    rows = [(None, a), (None, a), (7, b), (7, b), (None, c), (9, c), (8, c)]
+    left = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == sorted([(a, None), (b, 7), (c, 8)])
+
+
 def test_repeated_strings_match_brute_force(spark):
     passage = " ".join(_words(1, 60)) + " é"
     # Made up: one passage inside, across cuts, exactly as long as needed and one byte short; whole copies.
