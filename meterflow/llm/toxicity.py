@@ -9,7 +9,8 @@ triple, so scoring a word costs one sum over its own triples.
 
 A text is as toxic as its most toxic word. Words broken up by signs or spaces
 ("i.d.i.o.t", "i d i o t") are also read joined, and digits or signs that stand
-for letters are read as those letters. A logistic model turns the highest score
+for letters are read as those letters. Scripts written without spaces are read
+in overlapping pieces. A logistic model turns the highest score
 into a probability.
 """
 
@@ -30,6 +31,9 @@ from meterflow.llm.tables import documents
 from meterflow.llm.workers import kept
 
 ORDER, SPAN, DECAY, LETTERS = 3, 6, 0.8, 32
+#: Triples of a to z have numbers of their own; all others are hashed to as many numbers as ``OTHERS``.
+PLAIN, OTHERS = LETTERS**ORDER, 32_749
+TRIPLES = PLAIN + OTHERS
 #: Offsets of the letters of a subsequence from its first one, and the weight of each stretch.
 _OFFSETS = np.array([(0, *rest) for rest in combinations(range(1, SPAN), ORDER - 1)])
 _WEIGHTS = DECAY ** (_OFFSETS[:, -1] + 1.0)
@@ -38,11 +42,14 @@ HARMLESS = -1.0
 _STAND_INS = str.maketrans("013457@$!", "oieastasi")
 _SPACED = re.compile(r"(?<![^\W_])[^\W\d_](?:[\W_]{1,3}[^\W\d_]){2,}(?![^\W_])")
 _NO_LETTER = re.compile(r"[\W\d_]+")
+#: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]+)")
+PIECES = (2, 3, 4)
 
 
 def _letter_codes() -> np.ndarray:
-    """1 to 26 for a to z; the other letters share the codes above, and 0 is never used."""
-    codes = 27 + np.arange(1 << 16) % 5
+    """1 to 26 for a to z; the other letters have codes above, and 0 is never used."""
+    codes = 27 + np.arange(1 << 16)
     codes[ord("a") : ord("z") + 1] = np.arange(1, 27)
     return codes
 
@@ -51,20 +58,27 @@ _CODES = _letter_codes()
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word number, triple and weight of each word's triples; each word's weights have length 1."""
-    units = [w.encode("utf-16-le") for w in words]
+    """Word number, triple and weight of each word's triples; each word's weights have length 1.
+
+    Words too short for a triple are filled up with zeros.
+    """
+    units = [w.encode("utf-16-le").ljust(2 * ORDER, b"\0") for w in words]
     lengths = np.array([len(u) // 2 for u in units], dtype=np.int64)
     letters = _CODES[np.frombuffer(b"".join(units), "<u2")]
     word, end = np.repeat(np.arange(len(words)), lengths), np.repeat(np.cumsum(lengths), lengths)
     first, kind = np.nonzero(np.arange(len(letters))[:, None] + _OFFSETS[:, -1] < end[:, None])
-    key = word[first]
+    triple, mixed, other = (np.zeros(len(first), dtype=t) for t in (np.int64, np.int64, bool))
     for offset in _OFFSETS.T:
-        key = key * LETTERS + letters[first + offset[kind]]
+        own = letters[first + offset[kind]]
+        triple = triple * LETTERS + own
+        mixed = mixed * 1_000_003 + own
+        other |= own > 26
+    key = word[first] * TRIPLES + np.where(other, PLAIN + mixed % OTHERS, triple)
     found, place = np.unique(key, return_inverse=True)
     weight = np.bincount(place, _WEIGHTS[kind], len(found))
-    owner = found // LETTERS**ORDER
+    owner = found // TRIPLES
     norm = np.sqrt(np.bincount(owner, weight**2, len(words)))
-    return owner, found % LETTERS**ORDER, weight / norm[owner] if len(found) else weight
+    return owner, found % TRIPLES, weight / norm[owner] if len(found) else weight
 
 
 def similarities(words: list[str], landmarks: np.ndarray) -> np.ndarray:
@@ -79,7 +93,18 @@ def similarities(words: list[str], landmarks: np.ndarray) -> np.ndarray:
 
 
 def spellings(token: str) -> set[str]:
-    """Ways to read a token: its runs of letters, those joined, and with stand-ins as letters."""
+    """Ways to read a token: its runs of letters, those joined, and with stand-ins as letters.
+
+    Runs of a script written without spaces are cut into all their short pieces.
+    """
+    if _UNSPACED.search(token):
+        found = set()
+        for i, run in enumerate(_UNSPACED.split(token)):
+            if i % 2:
+                found.update(run[at : at + n] for n in PIECES for at in range(max(1, len(run) - n + 1)))
+            elif run:
+                found |= spellings(run)
+        return found
     parts = _NO_LETTER.split(token)
     if len(parts) == 1:
         return {token}
@@ -97,10 +122,11 @@ class SubsequenceSVM:
         return SubsequenceSVM, (self.triples, self.bias, self.weights, self.max_words)
 
     def words(self, words: list[str]) -> np.ndarray:
-        """The machine's decision value of each word; ``HARMLESS`` if it is too short for a triple."""
+        """The machine's decision value of each word; ``HARMLESS`` if it is short or of another script, and unknown."""
         owner, triple, weight = subsequences(words)
         values = np.bincount(owner, self.triples[triple] * weight, len(words)) + self.bias
-        values[np.bincount(owner, minlength=len(words)) == 0] = HARMLESS
+        known = (triple < PLAIN) | (self.triples[triple] != 0)
+        values[np.bincount(owner, known, len(words)) == 0] = HARMLESS
         return values
 
     def highest(self, texts: list[str]) -> np.ndarray:
@@ -167,10 +193,10 @@ def fit(samples: list[tuple[str, int]], landmarks: int = 256, hard: int = 4000)
     telling: Counter[str] = Counter()
     clear = 0.3 * max(tells.values(), default=0.0)
     for own, label, t in zip(words, toxic, train):
-        if t and label and (told := sorted((tells[w], w) for w in set(own) if w in tells and len(w) >= ORDER)):
+        if t and label and (told := sorted((tells[w], w) for w in set(own) if w in tells)):
             telling.update({told[-1][1], *(w for x, w in told if x >= clear)})
     if not telling or not (toxic == 0).any():
-        return SubsequenceSVM(np.zeros(LETTERS**ORDER), 0.0, np.zeros(0))
+        return SubsequenceSVM(np.zeros(TRIPLES), 0.0, np.zeros(0))
     bad = sorted(telling)
     with_gap = [w[:i] + "x" + w[i:] for w in bad for i in range(1, len(w))]
     clean = sorted({w for own, label, t in zip(words, toxic, train) if t and not label for w in own} - set(bad))
@@ -200,7 +226,7 @@ def fit(samples: list[tuple[str, int]], landmarks: int = 256, hard: int = 4000)
 def _spread(words: list[str]) -> np.ndarray:
     """One column for each word: its weights by triple."""
     owner, triple, weight = subsequences(words)
-    columns = np.zeros((LETTERS**ORDER, len(words)))
+    columns = np.zeros((TRIPLES, len(words)))
     columns[triple, owner] = weight
     return columns
 

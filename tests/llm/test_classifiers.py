@@ -41,3 +41,16 @@ def test_examples_leave_out_null_and_contrary_labels(spark):
     labels = spark.createDataFrame([(1, 1), (2, 0), (2, 1), (3, 0), (4, None), (9, 1)], "doc_id long, quality int")
     assert examples(docs, labels, "quality", fold("doc_id", 3) >= 0, 10) == [("a", 1), ("", 0)]
     assert examples(docs, labels.limit(0), "quality", fold("doc_id", 3) >= 0, 10) == []
+
+
+def test_toxic_words_of_any_script_are_told_apart():
+    # Made up: random letters of each script, one random word of which marks toxic texts.
+    for first, size, gap in ((0x430, 32, " "), (0x4E00, 2000, "")):
+        pick = random.Random(first)
+        word = lambda n: "".join(chr(first + pick.randrange(size)) for _ in range(n))
+        length = 6 if gap else 2
+        usual, insult = [word(length) for _ in range(300)], word(length)
+        text = lambda bad: gap.join([*pick.choices(usual, k=12), *([insult] if bad else []), *pick.choices(usual, k=12)])
+        model = toxicity.fit([(text(i % 2), i % 2) for i in range(600)])
+        scores = model.scores([text(i % 2) for i in range(200)])
+        assert ((scores >= 0.5) == np.arange(200) % 2).mean() > 0.95
