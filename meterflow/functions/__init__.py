@@ -1,8 +1,10 @@
 """Column expressions for hour labels, months and exact volume sums."""
 
 from meterflow.functions.hours import (
+    EXACT_TYPE,
     beyond_exact,
     exact,
+    exact_mean,
     exact_sum,
     floor_hour_label,
     hour_label,
@@ -17,8 +19,10 @@ from meterflow.functions.hours import (
 )
 
 __all__ = [
+    "EXACT_TYPE",
     "beyond_exact",
     "exact",
+    "exact_mean",
     "exact_sum",
     "floor_hour_label",
     "hour_label",

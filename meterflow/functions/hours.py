@@ -19,6 +19,9 @@ from meterflow.model import HOUR_FORMAT
 # which partial sums are combined; doubles would make bills differ in the last
 # bits between runs.
 EXACT_TYPE = "decimal(38,6)"
+# Larger volumes are added as doubles. Below this bound, sums of a trillion
+# volumes still fit the decimal type.
+EXACT_BELOW = 1e20
 
 _LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}$"
 
@@ -51,8 +54,8 @@ def is_finite(x: Column) -> Column:
 
 
 def exact(x: Column) -> Column:
-    """A volume as an exact decimal; null for NaN and infinities."""
-    return x.try_cast(EXACT_TYPE)
+    """A volume as an exact decimal; null for NaN, infinities and volumes that are far too large."""
+    return F.when(F.abs(x) < EXACT_BELOW, x.try_cast(EXACT_TYPE))
 
 
 def beyond_exact(x: Column) -> Column:
@@ -72,6 +75,11 @@ def exact_sum(x: Column, over: WindowSpec | None = None) -> Column:
     return F.coalesce(whole.cast("double"), F.when(rest.isNotNull(), 0.0)) + F.coalesce(rest, F.lit(0.0))
 
 
+def exact_mean(x: Column) -> Column:
+    """Mean of the finite volumes, from their exact sum."""
+    return F.try_divide(exact_sum(x), F.count(F.when(is_finite(x), x)).cast("double"))
+
+
 def floor_hour_label(value: datetime | str) -> str:
     """Floor a timestamp, ISO text or hour label to its hour and return the label."""
     if isinstance(value, str):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions import exact
+from meterflow.functions import exact_mean
 
 
 _STATS = ("n", "mean", "stddev", "min_value", "max_value")
@@ -15,7 +15,7 @@ def _stats(column: str):
     x = F.col(column)
     return [
         F.count(x).alias(f"{column}:n"),
-        F.avg(exact(x)).cast("double").alias(f"{column}:mean"),
+        exact_mean(x).alias(f"{column}:mean"),
         F.stddev_samp(x).alias(f"{column}:stddev"),
         F.min(x).alias(f"{column}:min_value"),
         F.max(x).alias(f"{column}:max_value"),

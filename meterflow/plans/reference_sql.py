@@ -605,3 +605,118 @@ FROM old o FULL JOIN new n USING (customer_id, recording_hour)
 WHERE o.total_usage_gallons IS DISTINCT FROM n.total_usage_gallons
    OR o.cumulative_usage_gallons IS DISTINCT FROM n.cumulative_usage_gallons"""
 )
+
+# --- corrections, withdrawals and totals by date -------------------------------
+
+# One reading per ledger key: what runs that deduplicate by that key would store.
+_KEYED = (
+    _BATCH
+    + """, opening AS (
+  SELECT DISTINCT meter_id, customer_id, recording_time, usage_gallons, record_id, recording_hour FROM usage_ledger
+), firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY recording_hour, record_id ORDER BY ingestion_hour, recording_time,
+             usage_gallons, customer_id, meter_id NULLS FIRST) AS rn
+    FROM admitted) WHERE rn = 1
+)"""
+)
+
+CORRECTED_LEDGER_USAGE_SQL = (
+    _KEYED
+    + """, versions AS (
+  SELECT *, row_number() OVER (PARTITION BY recording_hour, record_id ORDER BY ingestion_hour DESC,
+         recording_time, usage_gallons, customer_id, meter_id NULLS FIRST) AS rn
+  FROM (SELECT * FROM admitted
+        UNION ALL BY NAME SELECT *, '' AS ingestion_hour FROM opening)
+), corrected AS (SELECT * FROM versions WHERE rn = 1), """
+    + _usage("corrected")
+)
+
+
+def _usage_of(name: str, source: str) -> str:
+    return f"{name} AS (WITH {_usage(source)})"
+
+
+WITHDRAWN_DAY_SQL = (
+    _KEYED
+    + """, with_day AS (
+  SELECT * FROM opening UNION ALL BY NAME
+  SELECT * EXCLUDE (ingestion_hour) FROM firsts ANTI JOIN opening USING (recording_hour, record_id)
+), others AS (
+  SELECT * EXCLUDE (ingestion_hour, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY recording_hour, record_id ORDER BY ingestion_hour, recording_time,
+             usage_gallons, customer_id, meter_id NULLS FIRST) AS rn
+    FROM admitted WHERE ingestion_hour NOT BETWEEN '2025-12-10-00' AND '2025-12-10-23') WHERE rn = 1
+), without_day AS (
+  SELECT * FROM opening UNION ALL BY NAME
+  SELECT * FROM others ANTI JOIN opening USING (recording_hour, record_id)
+), """
+    + _usage_of("old", "with_day")
+    + ", "
+    + _usage_of("new", "without_day")
+    + """
+SELECT customer_id, recording_hour, old.total_usage_gallons, new.total_usage_gallons,
+       old.cumulative_usage_gallons, new.cumulative_usage_gallons
+FROM old FULL JOIN new USING (customer_id, recording_hour)
+WHERE old.total_usage_gallons IS DISTINCT FROM new.total_usage_gallons
+   OR old.cumulative_usage_gallons IS DISTINCT FROM new.cumulative_usage_gallons"""
+)
+
+BILLS_BY_CUTOFF_SQL = (
+    _BATCH
+    + """, days AS (
+  SELECT unnest(generate_series(TIMESTAMP '2025-11-17', (SELECT date_trunc('day', max(t)) FROM raw) + INTERVAL 1 DAY,
+         INTERVAL 1 DAY)) AS c
+), cutoffs AS (SELECT c, strftime(c, '%Y-%m-%d-%H') AS cutoff FROM days
+), sent AS (
+  SELECT * FROM (
+    SELECT a.*, cutoff, c, row_number() OVER (PARTITION BY cutoff, record_id ORDER BY ingestion_hour, recording_time,
+           usage_gallons, customer_id, meter_id NULLS FIRST) AS rn
+    FROM admitted a JOIN cutoffs ON ingestion_hour < cutoff) WHERE rn = 1
+), stored AS (
+  SELECT c, cutoff, customer_id, recording_hour, usage_gallons FROM (SELECT DISTINCT * FROM usage_ledger), cutoffs
+  UNION ALL BY NAME
+  SELECT c, cutoff, customer_id, recording_hour, usage_gallons FROM sent ANTI JOIN usage_ledger USING (recording_hour, record_id)
+)
+SELECT customer_id, substr(recording_hour, 1, 7) AS usage_month, cutoff,
+       CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE) AS billed_usage_gallons
+FROM stored
+WHERE c <= strptime(substr(recording_hour, 1, 7) || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH + INTERVAL 7 DAY
+GROUP BY 1, 2, 3"""
+)
+
+RESTATED_BY_DAY_SQL = (
+    _KEYED
+    + """, dated AS (
+  SELECT customer_id, recording_hour, usage_gallons, '' AS day FROM opening
+  UNION ALL
+  SELECT customer_id, recording_hour, usage_gallons, substr(ingestion_hour, 1, 10)
+  FROM firsts ANTI JOIN opening USING (recording_hour, record_id)
+), days AS (SELECT DISTINCT day FROM dated
+), hourly AS (
+  SELECT days.day, customer_id, recording_hour, SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS total
+  FROM dated JOIN days ON dated.day <= days.day GROUP BY ALL
+), totals AS (
+  SELECT *, CAST(SUM(total) OVER (PARTITION BY day, customer_id, substr(recording_hour, 1, 7)
+         ORDER BY recording_hour ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS cumulative FROM hourly
+), followed AS (
+  SELECT *, lag(cumulative) OVER (PARTITION BY customer_id, recording_hour ORDER BY day) AS old FROM totals
+)
+SELECT day, customer_id, recording_hour, old, cumulative FROM followed
+WHERE day <> '' AND old IS DISTINCT FROM cumulative"""
+)
+
+COMPACTED_HOURS_SQL = (
+    _KEYED
+    + """, stored AS (
+  SELECT recording_hour, usage_gallons, '' AS day FROM opening UNION ALL BY NAME
+  SELECT recording_hour, usage_gallons, substr(ingestion_hour, 1, 10) AS day
+  FROM firsts ANTI JOIN opening USING (recording_hour, record_id)
+), hours AS (
+  SELECT recording_hour, COUNT(*) AS readings, CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE) AS total,
+         strptime(recording_hour, '%Y-%m-%d-%H') + INTERVAL 1 HOUR + INTERVAL 7 DAY <= TIMESTAMP '2026-01-06' AS is_closed,
+         COUNT(DISTINCT day) AS files
+  FROM stored GROUP BY 1
+)
+SELECT recording_hour, readings, total, is_closed, files, CASE WHEN is_closed THEN 1 ELSE files END FROM hours"""
+)

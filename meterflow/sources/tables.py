@@ -118,6 +118,24 @@ def write_partitioned(df: DataFrame, path: str, mode: str, column: str = HOUR) -
     )
 
 
+def append_runs(df: DataFrame, path: str, day: str, first_day: str, days: int, tasks_per_day: int = 8) -> None:
+    """Append what daily runs would add one after the other, in a single write.
+
+    ``day`` (``yyyy-MM-dd``) says which run a row belongs to, counted from
+    ``first_day``. Every run leaves files of its own in the hours it adds to. The
+    column ``day`` itself isn't stored.
+    """
+    run = F.datediff(F.col(day).cast("date"), F.lit(first_day).cast("date"))
+    task = run * tasks_per_day + F.pmod(F.hash(HOUR), F.lit(tasks_per_day))
+    (
+        df.repartitionById(days * tasks_per_day, task.cast("int"))
+        .drop(day)
+        .write.mode("append")
+        .partitionBy(HOUR)
+        .parquet(path)
+    )
+
+
 def create_ledger(spark: SparkSession, batch: DataFrame, path: str) -> bool:
     """Create the ledger from a first batch; returns False when one already exists."""
     if exists(spark, path):
@@ -172,10 +190,16 @@ def replace_partitions(
     Partitions not in either keep their files.
     """
     write_partitioned(df.select(*schema.fieldNames()), path, "overwrite", column)
-    data_schema = StructType([f for f in schema.fields if f.name != column])
-    empty = spark.createDataFrame([], data_schema)
-    for hour in clear:
-        empty.write.mode("overwrite").parquet(f"{path}/{column}={hour}")
+    empty_partitions(spark, path, schema, clear, column)
+
+
+def empty_partitions(
+    spark: SparkSession, path: str, schema: StructType, values: Iterable[str], column: str = HOUR
+) -> None:
+    """Leave no row in the partitions of the given ``values``."""
+    empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != column]))
+    for value in values:
+        empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def replace_range(

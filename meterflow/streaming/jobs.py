@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import exact_sum
-from meterflow.model import READING_FIELDS
+from meterflow.model import LEDGER_KEY, READING_FIELDS
 from meterflow.operators.ledger import LEDGER_COLUMNS
-from meterflow.plans.billing import QUARANTINE_SCHEMA, BillingStore, seed_store
+from meterflow.plans.billing import QUARANTINE_SCHEMA, BillingStore, JsonlLog, seed_store
 from meterflow.plans.jobs import USAGE_COLUMNS, read_input
 from meterflow.session import work_dir
 from meterflow.sources import tables
 from meterflow.sources.jsonl import land_readings
 from meterflow.streaming import ingest
+from meterflow.streaming.audit import AuditedStore, audit_handler
 
 LANDINGS = 3
 
@@ -118,3 +119,16 @@ def stream_monthly_bills(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read_table(spark, bills, ingest.BILLS_SCHEMA).select(
         "customer_id", "usage_month", "billed_usage_gallons"
     )
+
+
+def stream_late_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every month-to-date row that an ingestion day of the stream changed or added, before and after."""
+    store = AuditedStore(work_dir(spark, "stream-audit-store"))
+    ledger = read_input(spark, sf_dir, "usage_ledger").select(*LEDGER_COLUMNS)
+    store.open_with(ledger.dropDuplicates(list(LEDGER_KEY)))
+    _stream_runs(
+        spark, sf_dir, "stream-audit", lambda base: audit_handler(spark, store, JsonlLog(spark, f"{base}/raw"))
+    )
+    return store.audit(spark).select(
+        "batch_day", "customer_id", "recording_hour", "old_cumulative_usage_gallons", "new_cumulative_usage_gallons"
+    )

@@ -6,7 +6,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from meterflow.plans import jobs
+from meterflow.plans import correction_jobs, jobs
 from meterflow.plans import reference_sql as ref
 from meterflow.streaming import jobs as stream_jobs
 
@@ -57,12 +57,20 @@ CASES = {
     "read_hours": (jobs.read_hours, ref.READ_HOURS_SQL),
     "land_readings": (jobs.land_readings, ref.LANDED_READINGS_SQL),
     "silent_meters": (jobs.silent_meters, ref.SILENT_METERS_SQL),
+    "bill_changes_by_cutoff": (correction_jobs.bill_changes_by_cutoff, ref.BILLS_BY_CUTOFF_SQL),
+    "ledger_rebuild_with_corrections": (
+        correction_jobs.ledger_rebuild_with_corrections,
+        ref.CORRECTED_LEDGER_USAGE_SQL,
+    ),
+    "withdraw_deliveries": (correction_jobs.withdraw_deliveries, ref.WITHDRAWN_DAY_SQL),
+    "ledger_compaction": (correction_jobs.ledger_compaction, ref.COMPACTED_HOURS_SQL),
 }
 
 # Jobs that write stores run on the small tables only, to keep the suite short.
 WRITING = {
     "quarantine_rejects", "scheduled_replay", "hourly_billing_run", "create_ledger", "insert_missing",
-    "replace_hours", "replace_from", "read_hours", "land_readings",
+    "replace_hours", "replace_from", "read_hours", "land_readings", "ledger_rebuild_with_corrections",
+    "withdraw_deliveries", "ledger_compaction",
 }
 
 SLOW_CASES = {
