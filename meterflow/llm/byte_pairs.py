@@ -28,6 +28,8 @@ from meterflow.llm.workers import kept
 
 #: How texts are split into pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Pieces up to this many bytes are remembered.
+LONGEST_KNOWN = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,11 +54,11 @@ def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 class ByteLevelBPE:
     """Encodes and decodes with the given merge ranks; every single byte must be a token."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, max_words: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, max_known: int = 100_000):
         self._ranks = ranks
         self._split = regex.compile(pattern).findall
         self._bytes = {rank: token for token, rank in ranks.items()}
-        self._max = max_words
+        self._max = max_known
         self._pieces: dict[str, bytes] = {}
         self._compatible: dict[tuple[bytes, bytes], bool] = {}
         self._tokens = ahocorasick.Automaton()
@@ -65,7 +67,7 @@ class ByteLevelBPE:
             if len(token) < 2 or merge_by_rank(token, ranks) == [token]:
                 self._tokens.add_word(token.decode("latin-1"), token)
         self._tokens.make_automaton()
-        self._cache = WordCache(lambda parts: [self._encode_part(p) for p in parts], max_words=max_words)
+        self._cache = WordCache(lambda parts: [self._encode_part(p) for p in parts])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
@@ -84,7 +86,9 @@ class ByteLevelBPE:
             if ids is None:
                 raw = piece.encode()
                 tokens = [raw] if raw in self._ranks else self.encode_piece(raw)
-                ids = self._pieces[piece] = np.array([self._ranks[t] for t in tokens], dtype=ID_TYPE).tobytes()
+                ids = np.array([self._ranks[t] for t in tokens], dtype=ID_TYPE).tobytes()
+                if len(raw) <= LONGEST_KNOWN:
+                    self._pieces[piece] = ids
             found.append(ids)
         return b"".join(found)
 

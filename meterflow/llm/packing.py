@@ -148,13 +148,14 @@ def _pack_greedily(shelves: dict[int, list[tuple[int, int]]], window: int, place
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, block_tokens: int = 12_000_000
+    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, block_tokens: int = 12_000_000, with_ids: bool = True
 ) -> DataFrame:
     """Tokenizes ``docs`` (``doc_id``, ``text``) and packs them into sequences of ``window`` tokens.
 
     One row per piece: the document, where the piece starts in it, its length,
-    its ids (little-endian unsigned 32-bit) and their crc32, the document's
-    token count with ``end_id``, and the piece's place in its sequence. A null
+    the crc32 of its ids, the document's token count with ``end_id``, the
+    piece's place in its sequence and, unless ``with_ids`` is false, the ids
+    themselves (little-endian unsigned 32-bit). A null
     or empty text is its end id alone; equal rows are packed each for itself;
     an empty table gives no piece; other columns are ignored.
     """
@@ -176,15 +177,15 @@ def pack_documents(
                 ids += new
                 held += sum(map(len, new)) // ID_TYPE.itemsize
                 if held >= block_tokens:
-                    first = yield from _packed(names, ids, window, first)
+                    first = yield from _packed(names, ids, window, first, with_ids)
                     names, ids, held = [], [], 0
         if ids:
-            yield from _packed(names, ids, window, first)
+            yield from _packed(names, ids, window, first, with_ids)
 
-    return texts_of(docs).mapInArrow(pack, PIECES_SCHEMA)
+    return texts_of(docs).mapInArrow(pack, PIECES_SCHEMA if with_ids else PIECES_SCHEMA.removesuffix(", ids binary"))
 
 
-def _packed(names: list, ids: list[bytes], window: int, first: int) -> Iterator[pa.RecordBatch]:
+def _packed(names: list, ids: list[bytes], window: int, first: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Batches of pieces; returns the next free sequence id."""
     size = ID_TYPE.itemsize
     lengths = np.array([len(x) // size for x in ids], dtype=np.int64)
@@ -193,23 +194,23 @@ def _packed(names: list, ids: list[bytes], window: int, first: int) -> Iterator[
         some = pieces[at : at + 2000]
         document, start, length, sequence, offset = (np.array(x, dtype=np.int64) for x in zip(*some))
         cut = [ids[d][s * size : (s + n) * size] for d, s, n, _, _ in some]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([names[d] for d in document.tolist()], pa.int64()),
-                pa.array(start),
-                pa.array(length),
-                pa.array([zlib.crc32(x) for x in cut], pa.int64()),
-                pa.array(lengths[document]),
-                pa.array(sequence + first),
-                pa.array(offset),
-                pa.array(cut, pa.binary()),
-            ],
-            names=[x.split()[0] for x in PIECES_SCHEMA.split(", ")],
-        )
+        columns = [
+            pa.array([names[d] for d in document.tolist()], pa.int64()),
+            pa.array(start),
+            pa.array(length),
+            pa.array([zlib.crc32(x) for x in cut], pa.int64()),
+            pa.array(lengths[document]),
+            pa.array(sequence + first),
+            pa.array(offset),
+        ]
+        if with_ids:
+            columns.append(pa.array(cut, pa.binary()))
+        names_of = [x.split()[0] for x in PIECES_SCHEMA.split(", ")]
+        yield pa.RecordBatch.from_arrays(columns, names=names_of[: len(columns)])
     return first + 1 + max(p[3] for p in pieces)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the table packed into sequences of 4096 word tokens: one row per piece."""
-    return pack_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=2).drop("ids")
+    return pack_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=2, with_ids=False)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from itertools import chain
 
 import numpy as np
@@ -21,6 +21,10 @@ ID_TYPE = np.dtype("<u4")
 #: Python counts the separators U+001C to U+001F as white space; Unicode and the tokenizers don't.
 _PARTS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _MARK = "\x00"
+#: What a worker's cache holds at most between calls.
+CACHE_BYTES = 48 << 20
+#: What Python needs for a cached word besides its letters and ids.
+_EACH = 200
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,28 +36,35 @@ class WordCache:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     ``encode_parts`` returns the ids of each given string; ``encode_spaced``
-    those of each word with one space before it. The caches are emptied when
-    they hold ``max_words`` words, so memory stays bounded on any corpus.
+    those of each word with one space before it. After a call that leaves the
+    caches above ``max_bytes`` they are emptied, so memory stays bounded on any
+    corpus, also one of very long words.
     """
 
     def __init__(
         self,
         encode_parts: Callable[[list[str]], Iterable[bytes]],
         encode_spaced: Callable[[list[str]], Iterable[bytes]] | None = None,
-        max_words: int = 1_000_000,
+        max_bytes: int = CACHE_BYTES,
     ):
         self._encode_parts = encode_parts
         self._encode_spaced = encode_spaced or (lambda words: encode_parts([" " + w for w in words]))
-        self._max_words = max_words
+        self._max_bytes = max_bytes
+        self._held = 0
         self._spaced: dict[str, bytes | None] = {}
         self._parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text; words not seen before are encoded together."""
-        if len(self._spaced) > self._max_words:
-            self._spaced.clear()
-        if len(self._parts) > self._max_words:
-            self._parts.clear()
+        try:
+            return self._encode(texts)
+        finally:
+            if self._held > self._max_bytes:
+                self._spaced.clear()
+                self._parts.clear()
+                self._held = 0
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         words = [text.split(" ") for text in texts]
         firsts = [w.pop(0) for w in words]
         self._learn_spaced(set(chain.from_iterable(words)).difference(self._spaced))
@@ -72,14 +83,21 @@ class WordCache:
     def _learn_spaced(self, new: set[str]) -> None:
         plain = [w for w in new if w and not w[0].isspace()]
         self._spaced.update(dict.fromkeys(new))
-        self._spaced.update(zip(plain, self._encode_spaced(plain), strict=True))
+        ids = list(self._encode_spaced(plain))
+        self._spaced.update(zip(plain, ids, strict=True))
+        self._count(new, ids)
 
     def _learn_parts(self, new: set[str]) -> None:
         parts = list(new)
-        self._parts.update(zip(parts, self._encode_parts(parts), strict=True))
+        ids = list(self._encode_parts(parts))
+        self._parts.update(zip(parts, ids, strict=True))
+        self._count(parts, ids)
 
+    def _count(self, words: Collection[str], ids: list[bytes]) -> None:
+        self._held += _EACH * len(words) + 2 * sum(map(len, words)) + sum(map(len, ids))
 
-def tokenizer_cache(definition: str, max_words: int = 1_000_000) -> WordCache:
+
+def tokenizer_cache(definition: str, max_bytes: int = CACHE_BYTES) -> WordCache:
     """A cache over a ``tokenizers`` definition whose pieces end before white space.
 
     Special tokens spelled out in a text are ordinary text. New words are
@@ -108,4 +126,4 @@ def tokenizer_cache(definition: str, max_words: int = 1_000_000) -> WordCache:
             stops = ((ends - len(border)) * size).tolist()
             yield from (raw[a:b] for a, b in zip(starts, stops))
 
-    return WordCache(parts, spaced, max_words)
+    return WordCache(parts, spaced, max_bytes)

@@ -2,12 +2,13 @@ import zlib
 
 import numpy as np
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
-from meterflow.llm.byte_pairs import ByteLevelBPE, merge_by_rank, read_ranks
+from meterflow.llm.byte_pairs import PATTERN, ByteLevelBPE, merge_by_rank, read_ranks
 from meterflow.llm.packing import pack_documents, pack_lengths
 from meterflow.llm.token_files import TokenFiles, decode_levels, encode_levels, token_at, write_token_files
-from meterflow.llm.word_cache import ID_TYPE, tokenizer_cache, tokenizer_file
+from meterflow.llm.word_cache import ID_TYPE, WordCache, tokenizer_cache, tokenizer_file
 
 # Made up: odd white space, marks, scripts, spelled-out special tokens and long runs.
 TEXTS = [
@@ -88,3 +89,20 @@ def test_backtracking_reproduces_merges_and_text():
     for piece in (b"unbelievably", b"aaaaaaa", "überraschung".encode(), b"\xff\x00\xfe", b" thththeratat"):
         assert bpe.encode_piece(piece) == merge_by_rank(piece, ranks)
     assert [bpe.decode(x).decode() for x in bpe.encode(TEXTS)] == TEXTS
+
+
+def test_caches_forget_and_stay_exact():
+    seen = []
+    cache = WordCache(lambda parts: (seen.extend(parts), [p.encode() for p in parts])[1], max_bytes=2000)
+    texts = [f"one two three{i}" for i in range(20)] + ["x" * 5000, " \n a  b"]
+    for text in texts:
+        assert cache.encode([text, text]) == [text.encode()] * 2
+        assert cache._held <= 2000
+    assert seen.count(" two") > 1
+
+
+def test_whole_texts_have_the_ids_of_tiktoken():
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    plain = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ids = [np.frombuffer(x, ID_TYPE).tolist() for x in ByteLevelBPE(ranks).encode(TEXTS)]
+    assert ids == [plain.encode_ordinary(text) for text in TEXTS]
