@@ -1,4 +1,4 @@
-"""Named jobs that correct, withdraw and compact stored readings, over a folder of input tables.
+"""Named jobs that correct, withdraw, compact and cross-check stored readings, over a folder of input tables.
 
 As in ``meterflow.plans.jobs``, each takes a session and the folder, keeps its tables
 under the session's shared checkpoint folder and returns what it reads back.
@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions import month_end_label, month_start_label
-from meterflow.model import CUMULATIVE_SCHEMA, HOURLY_SCHEMA, LEDGER_KEY, LEDGER_SCHEMA
+from meterflow.model import LEDGER_KEY, LEDGER_SCHEMA
+from meterflow.operators import meters
 from meterflow.operators.admission import admit_readings
 from meterflow.operators.corrections import restated_usage
 from meterflow.operators.dated import bills_by_cutoff, first_midnight_after
@@ -93,3 +93,24 @@ def bill_changes_by_cutoff(spark: SparkSession, folder: str, first_cutoff: str =
     readings, ledger = _inputs(spark, folder)
     _, last = label_bounds(readings)
     return bills_by_cutoff(readings, ledger, first_cutoff, first_midnight_after(last or first_cutoff))
+
+
+def _stored(readings: DataFrame, opening: DataFrame) -> DataFrame:
+    return extend_ledger(opening, batch_readings(readings, LEDGER_KEY))
+
+
+def double_billed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings stored twice because a street relay sent them on under an id of its own."""
+    readings, opening = _inputs(spark, folder)
+    relayed = read_input(spark, folder, "relayed_readings").select(*readings.columns)
+    return meters.double_billed(_stored(readings.unionByName(relayed), opening))
+
+
+def meter_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gap of more than a day between a meter's readings."""
+    return meters.outages(_stored(*_inputs(spark, folder)))
+
+
+def meter_handovers(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage billed to someone other than the customer who held the meter."""
+    return meters.billed_to_others(_stored(*_inputs(spark, folder)), read_input(spark, folder, "meter_assignments"))

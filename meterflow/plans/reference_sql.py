@@ -720,3 +720,44 @@ COMPACTED_HOURS_SQL = (
 )
 SELECT recording_hour, readings, total, is_closed, files, CASE WHEN is_closed THEN 1 ELSE files END FROM hours"""
 )
+
+_KEYED_LEDGER = (
+    _KEYED
+    + """, stored AS (
+  SELECT * FROM opening UNION ALL BY NAME
+  SELECT * EXCLUDE (ingestion_hour) FROM firsts ANTI JOIN opening USING (recording_hour, record_id)
+)"""
+)
+
+DOUBLE_BILLED_SQL = (
+    _KEYED_LEDGER.replace("FROM meter_readings", "FROM (FROM meter_readings UNION ALL BY NAME FROM relayed_readings)")
+    + """
+SELECT a.meter_id, a.record_id, a.recording_time, b.record_id, b.recording_time, a.usage_gallons
+FROM stored a JOIN stored b ON a.meter_id = b.meter_id AND a.usage_gallons = b.usage_gallons
+ AND a.record_id <> b.record_id AND a.usage_gallons <> 0
+ AND b.recording_time < a.recording_time + INTERVAL 5 MINUTE
+ AND (a.recording_time, a.record_id) < (b.recording_time, b.record_id)"""
+)
+
+METER_OUTAGES_SQL = (
+    _KEYED_LEDGER
+    + """, followed AS (
+  SELECT meter_id, recording_time AS before,
+         lead(recording_time) OVER (PARTITION BY meter_id ORDER BY recording_time) AS after
+  FROM stored WHERE meter_id IS NOT NULL
+)
+SELECT meter_id, before, after, (epoch_us(after) - epoch_us(before)) / 3600000000 AS gap_hours
+FROM followed WHERE after > before + INTERVAL 24 HOUR"""
+)
+
+METER_HANDOVERS_SQL = (
+    _KEYED_LEDGER
+    + """, held AS (
+  SELECT s.*, (SELECT arg_max(a.customer_id, (a.effective_from, a.assignment_id)) FROM meter_assignments a
+               WHERE a.meter_id = s.meter_id AND a.effective_from <= s.recording_time) AS holder
+  FROM stored s
+)
+SELECT meter_id, customer_id, holder, substr(recording_hour, 1, 7), COUNT(*),
+       CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE)
+FROM held WHERE customer_id <> holder AND meter_id IS NOT NULL GROUP BY 1, 2, 3, 4"""
+)

@@ -10,7 +10,9 @@ from meterflow.plans import correction_jobs, jobs
 from meterflow.plans import reference_sql as ref
 from meterflow.streaming import jobs as stream_jobs
 
-TABLES = ("meter_readings", "usage_ledger", "reading_lines", "run_windows", "events")
+TABLES = (
+    "meter_readings", "usage_ledger", "reading_lines", "run_windows", "events", "relayed_readings", "meter_assignments",
+)
 
 CASES = {
     "admit_readings": (jobs.admit_readings, ref.ADMITTED_READINGS_SQL),
@@ -58,6 +60,9 @@ CASES = {
     "land_readings": (jobs.land_readings, ref.LANDED_READINGS_SQL),
     "silent_meters": (jobs.silent_meters, ref.SILENT_METERS_SQL),
     "bill_changes_by_cutoff": (correction_jobs.bill_changes_by_cutoff, ref.BILLS_BY_CUTOFF_SQL),
+    "double_billed_readings": (correction_jobs.double_billed_readings, ref.DOUBLE_BILLED_SQL),
+    "meter_outages": (correction_jobs.meter_outages, ref.METER_OUTAGES_SQL),
+    "meter_handovers": (correction_jobs.meter_handovers, ref.METER_HANDOVERS_SQL),
     "ledger_rebuild_with_corrections": (
         correction_jobs.ledger_rebuild_with_corrections,
         ref.CORRECTED_LEDGER_USAGE_SQL,
@@ -82,6 +87,7 @@ SLOW_CASES = {
     "empty_window_run": (jobs.empty_window_run, ref.STORED_LEDGER_USAGE_SQL),
     "rerun_window": (jobs.rerun_window, ref.RERUN_LEDGER_SQL),
     "late_restatement": (jobs.late_restatement, ref.LATE_RESTATEMENT_SQL),
+    "stream_late_restatement": (stream_jobs.stream_late_restatement, ref.RESTATED_BY_DAY_SQL),
 }
 
 
