@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from meterflow.operators import admission, rollup
+from meterflow.operators import admission, report, rollup
 from meterflow.operators.ledger import batch_readings, dedup_readings, extend_ledger
 from meterflow.plans.replay import replay_schedule, run_schedule
 from meterflow.plans.billing import BillingStore, TableLog
@@ -153,3 +153,18 @@ def test_replace_range_empties_stale_hours_and_refuses_outside_rows(spark):
         tables.replace_hours(spark, outside, path, HOURLY_SCHEMA, "2026-01-15-10", "2026-01-15-11")
     got = sorted(tuple(r) for r in tables.read_table(spark, path, HOURLY_SCHEMA).select(*HOURLY_SCHEMA.fieldNames()).collect())
     assert got == [("c", "2026-01-15-09", 1.0), ("c", "2026-01-15-10", 5.0)]
+
+
+def test_any_finite_volumes_have_a_total_and_a_mean(spark):
+    # Made up: volumes far beyond what a meter can measure, as a faulty one may send them.
+    rows = [("c", "2026-01-15-10", 6e31), ("c", "2026-01-15-10", 6e31), ("c", "2026-01-15-11", 6e31), ("d", "2026-01-15-10", 1e-7)]
+    hourly = rollup.hourly_usage(spark.createDataFrame(rows, "customer_id string, recording_hour string, usage_gallons double"))
+    totals = {(r[0], r[1]): r[2:] for r in rollup.month_to_date(hourly).collect()}
+    assert totals == {
+        ("c", "2026-01-15-10"): (1.2e32, 1.2e32),
+        ("c", "2026-01-15-11"): (6e31, 1.8e32),
+        ("d", "2026-01-15-10"): (1e-7, 1e-7),
+    }
+    for volumes, mean in (([1e33, 2.0], 5e32), ([1e-7, 3e-7], 2e-7)):
+        table = spark.createDataFrame([(v, v) for v in volumes], "total_usage_gallons double, cumulative_usage_gallons double")
+        assert all(abs(r["mean"] / mean - 1) < 1e-12 for r in report.usage_summary(table, table).collect())
