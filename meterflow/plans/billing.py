@@ -29,7 +29,6 @@ from meterflow.functions import hour_label, month_end_label, month_start_label
 from meterflow.model import CUMULATIVE_SCHEMA, HOURLY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA
 from meterflow.operators.admission import ingestion_window, window_labels, with_reject_reason
 from meterflow.operators.ledger import LEDGER_COLUMNS, dedup_readings
-from meterflow.operators.restate import month_context
 from meterflow.operators.rollup import hourly_usage, month_to_date
 from meterflow.sources import tables
 from meterflow.sources.jsonl import read_readings
@@ -62,6 +61,11 @@ class BillingStore:
     def cumulative(self) -> str:
         return f"{self.root}/cumulative_usage"
 
+    @property
+    def restated(self) -> str:
+        """Hourly rows of the run under way."""
+        return f"{self.root}/restated_hours"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -177,28 +181,32 @@ def add_to_ledger(
     tables.insert_missing(spark, batch, store.ledger, LEDGER_SCHEMA, hours)
 
 
-def restate_hourly(spark: SparkSession, store: BillingStore, hours: list[str]) -> None:
-    """Stage 2: re-aggregate the touched recording hours from the ledger and replace them."""
-    ledger = tables.read_hour_set(spark, store.ledger, LEDGER_SCHEMA, hours)
-    tables.replace_partitions(spark, hourly_usage(ledger), store.hourly, HOURLY_SCHEMA)
+def restate_usage(spark: SparkSession, store: BillingStore, hours: list[str]) -> None:
+    """Stages 2 and 3: bring hourly and month-to-date tables in line with the ledger of ``hours``.
 
+    Running totals are restated from the first of the hours to the end of the last
+    one's month. That horizon comes from the input alone, and totals restart every
+    month, so no later month can change. Replaced hours hold only what the ledger has,
+    and hours it has no reading for are emptied.
 
-def restate_month_to_date(spark: SparkSession, store: BillingStore, lo: str, hi: str) -> None:
-    """Stage 3: recompute running totals from ``lo`` to the end of ``hi``'s month.
-
-    The horizon is the end of ``hi``'s month, not the newest stored hour: it
-    comes from the input alone, and totals restart every month, so no later
-    month can change.
+    The new hourly rows are few next to the readings behind them. They are written once
+    to a table of their own, from which both stored tables are then written at the same
+    time: the totals take the changed hours from there and the others as stored.
     """
-    horizon = month_end_label(hi)
-    hourly = tables.read_hours(spark, store.hourly, HOURLY_SCHEMA, month_start_label(lo), horizon)
-    restated = month_to_date(month_context(hourly, lo, hi).drop("usage_month")).where(
-        F.col("recording_hour") >= lo
-    )
-    # Every stored month-to-date hour in the range has an hourly row, since the
-    # hourly table never loses an hour, so replacing the hours restated here
-    # leaves no stale hour behind.
-    tables.replace_partitions(spark, restated, store.cumulative, CUMULATIVE_SCHEMA)
+    ledger = tables.read_hour_set(spark, store.ledger, LEDGER_SCHEMA, hours)
+    hourly_usage(ledger).select(*HOURLY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(store.restated)
+    fresh = spark.read.schema(HOURLY_SCHEMA).parquet(store.restated)
+    gone = sorted(set(hours) - {row[0] for row in fresh.select("recording_hour").distinct().collect()})
+    stored = tables.read_hours(
+        spark, store.hourly, HOURLY_SCHEMA, month_start_label(hours[0]), month_end_label(hours[-1])
+    ).select(*HOURLY_SCHEMA.fieldNames())
+    totals = month_to_date(stored.where(~F.col("recording_hour").isin(hours)).unionByName(fresh))
+    writes = [
+        (fresh, store.hourly, HOURLY_SCHEMA),
+        (totals.where(F.col("recording_hour") >= hours[0]), store.cumulative, CUMULATIVE_SCHEMA),
+    ]
+    with ThreadPoolExecutor(len(writes)) as pool:
+        list(pool.map(lambda write: tables.replace_partitions(spark, *write, gone), writes))
 
 
 def process_deliveries(
@@ -239,8 +247,7 @@ def process_deliveries(
             return summary
         admitted = classified.where(F.col("reason").isNull()).drop("reason", "source_file")
         add_to_ledger(spark, store, admitted, summary.hours, keys)
-        restate_hourly(spark, store, summary.hours)
-        restate_month_to_date(spark, store, summary.hours[0], summary.hours[-1])
+        restate_usage(spark, store, summary.hours)
         return summary
     finally:
         classified.unpersist()

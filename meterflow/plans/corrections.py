@@ -8,44 +8,20 @@ and running it after it completed changes nothing.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions import exact_sum, month_end_label, month_start_label
-from meterflow.model import CUMULATIVE_SCHEMA, HOURLY_SCHEMA, LATENESS_DAYS, LEDGER_SCHEMA
+from meterflow.functions import exact_sum
+from meterflow.model import LATENESS_DAYS, LEDGER_SCHEMA
 from meterflow.operators.admission import admit_readings, window_labels
 from meterflow.operators.corrections import latest_versions, without_deliveries
-from meterflow.operators.rollup import hourly_usage, month_to_date
-from meterflow.plans.billing import BillingStore, ReadingLog
+from meterflow.plans.billing import BillingStore, ReadingLog, restate_usage
 from meterflow.sources import tables
 from meterflow.sources.rewrites import finish_rewrites, rewrite_partitions
 
 
-def restate_hours(spark: SparkSession, store: BillingStore, hours: list[str]) -> None:
-    """Bring hourly and month-to-date tables in line with the ledger after ``hours`` changed.
-
-    A customer or an hour without readings loses its rows: replaced hours hold only
-    what the ledger still has, and hours it no longer has are emptied.
-    """
-    ledger = tables.read_hour_set(spark, store.ledger, LEDGER_SCHEMA, hours)
-    gone = sorted(set(hours) - set(_hours_of(ledger)))
-    fresh = hourly_usage(ledger)
-    months = tables.read_hours(
-        spark, store.hourly, HOURLY_SCHEMA, month_start_label(hours[0]), month_end_label(hours[-1])
-    )
-    # The totals take the changed hours from the ledger, so both tables can be written at once.
-    totals = month_to_date(months.where(~F.col("recording_hour").isin(hours)).unionByName(fresh))
-    writes = [
-        (fresh, store.hourly, HOURLY_SCHEMA),
-        (totals.where(F.col("recording_hour") >= hours[0]), store.cumulative, CUMULATIVE_SCHEMA),
-    ]
-    with ThreadPoolExecutor(len(writes)) as pool:
-        list(pool.map(lambda w: tables.replace_partitions(spark, *w, gone), writes))
-
-
 def _hours_of(deliveries: DataFrame) -> list[str]:
     """The recording hours of some deliveries: at most one label for each hour of the calendar."""
     return sorted(row[0] for row in deliveries.select("recording_hour").distinct().collect())
@@ -68,7 +44,7 @@ def apply_corrections(spark: SparkSession, store: BillingStore, deliveries: Data
             lambda: latest_versions(tables.read_hour_set(spark, store.ledger, LEDGER_SCHEMA, hours), versions),
             hours,
         )
-        restate_hours(spark, store, hours)
+        restate_usage(spark, store, hours)
     return hours
 
 
@@ -100,7 +76,7 @@ def withdraw_deliveries(
         ),
         hours,
     )
-    restate_hours(spark, store, hours)
+    restate_usage(spark, store, hours)
     return hours
 
 
