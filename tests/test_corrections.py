@@ -136,3 +136,12 @@ def test_compaction_stopped_at_any_step_loses_nothing(spark, monkeypatch, step):
     assert _rows(spark, path) == before
     assert set(_files(spark, path).values()) == {1}
     assert corrections.compact_ledger(spark, path, until) == []
+
+
+def test_hour_files_tells_the_stored_bytes(spark, tmp_path):
+    path = tmp_path / "ledger"
+    tables.write_partitioned(batch_readings(deliveries(spark, FIRST)), str(path), "append")
+    on_disk = {p.parent.name.split("=")[1]: p.stat().st_size for p in path.glob("*/*.parquet")}
+    found = corrections.hour_files(spark, str(path)).collect()
+    assert {r.recording_hour: r.bytes for r in found} == on_disk
+    assert {r.recording_hour: r.readings for r in found}["2026-01-15-10"] == 2
