@@ -6,17 +6,22 @@ under the session's shared checkpoint folder and returns what it reads back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.model import LEDGER_KEY, LEDGER_SCHEMA
+from meterflow.functions import month_of
+from meterflow.model import LATENESS_DAYS, LEDGER_KEY, LEDGER_SCHEMA
 from meterflow.operators import meters
+from meterflow.operators.activity import active_customers, hourly_activity
 from meterflow.operators.admission import admit_readings
+from meterflow.operators.completion import arrived_shares, expected_bills
 from meterflow.operators.corrections import restated_usage
 from meterflow.operators.dated import bills_by_cutoff, first_midnight_after
 from meterflow.operators.ledger import LEDGER_COLUMNS, batch_readings, dedup_readings, extend_ledger, unseen_readings
+from meterflow.operators.landings import files_read
+from meterflow.operators.rollup import monthly_bills
 from meterflow.plans import corrections
 from meterflow.plans.billing import BillingStore, TableLog, seed_store
 from meterflow.plans.jobs import USAGE_COLUMNS, read_input
@@ -114,3 +119,57 @@ def meter_outages(spark: SparkSession, folder: str) -> DataFrame:
 def meter_handovers(spark: SparkSession, folder: str) -> DataFrame:
     """Usage billed to someone other than the customer who held the meter."""
     return meters.billed_to_others(_stored(*_inputs(spark, folder)), read_input(spark, folder, "meter_assignments"))
+
+
+def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated customers with readings in the last day, week and month, from stored hourly summaries."""
+    path = work_dir(spark, "activity") + "/hourly_activity"
+    hourly_activity(_stored(*_inputs(spark, folder))).write.parquet(path)
+    return active_customers(spark.read.parquet(path))
+
+
+def expected_final_bills(
+    spark: SparkSession, folder: str, cutoff: str = "2026-01-01-00", known_from: str = "2025-11-17-00"
+) -> DataFrame:
+    """Bills of the month before the cut-off, and what late readings are expected to make of them.
+
+    Delays are taken from readings recorded since ``known_from`` and so long before the
+    cut-off that none of the same age can still arrive.
+    """
+    readings, opening = _inputs(spark, folder)
+    batch = dedup_readings(admit_readings(readings.where(F.col("ingestion_hour") < cutoff)), LEDGER_KEY)
+    path = work_dir(spark, "expected-bills") + "/sent"
+    unseen_readings(batch, opening).write.parquet(path)
+    sent = spark.read.parquet(path)
+    end = datetime.strptime(cutoff, "%Y-%m-%d-%H")
+    known_until = (end - timedelta(days=LATENESS_DAYS + 1)).strftime("%Y-%m-%d-%H")
+    month = (end - timedelta(hours=1)).strftime("%Y-%m")
+    return expected_bills(sent, opening, month, cutoff, arrived_shares(sent, known_from, known_until))
+
+
+def recover_missed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every monthly bill that gains readings from files which landed too late for all runs over their hour."""
+    readings, opening = _inputs(spark, folder)
+    root = work_dir(spark, "missed-files")
+    files_read(read_input(spark, folder, "file_landings"), read_input(spark, folder, "run_windows")).write.parquet(f"{root}/read")
+    known = spark.read.parquet(f"{root}/read")
+    missed = readings.join(known, "source_file", "left_anti")
+    store = BillingStore(f"{root}/store")
+    seed_store(spark, store, _stored(readings.join(known, "source_file", "left_semi"), opening))
+    customer_month = ["customer_id", "usage_month"]
+
+    def bills(name: str) -> DataFrame:
+        ledger = store.read_ledger(spark)
+        counts = ledger.groupBy("customer_id", month_of(F.col("recording_hour")).alias("usage_month")).agg(F.count(F.lit(1)).alias("readings"))
+        monthly_bills(ledger).drop("last_hour").join(counts, customer_month).write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    old = bills("before").select(*customer_month, F.col("readings").alias("had"), F.col("billed_usage_gallons").alias("old_billed_usage_gallons"))
+    corrections.add_missed_deliveries(spark, store, missed)
+    new = bills("after").withColumnRenamed("billed_usage_gallons", "new_billed_usage_gallons")
+    added = F.col("readings") - F.coalesce("had", F.lit(0))
+    return (
+        new.join(old, customer_month, "left")
+        .select(*customer_month, added.alias("added_readings"), "old_billed_usage_gallons", "new_billed_usage_gallons")
+        .where("added_readings > 0")
+    )

@@ -1,7 +1,7 @@
 """Corrections, withdrawals and compaction of a deployment's stored tables.
 
-These are the only operations that change or remove stored readings. The ledger is
-rewritten through ``meterflow.sources.rewrites``, so a stop loses nothing. What is
+Besides adding what runs missed, these are the only operations that change or remove
+stored readings. The ledger is rewritten through ``meterflow.sources.rewrites``, so a stop loses nothing. What is
 rewritten depends on the deliveries alone, so running an operation again completes it,
 and running it after it completed changes nothing.
 """
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import exact_sum
-from meterflow.model import LATENESS_DAYS, LEDGER_SCHEMA
+from meterflow.model import LATENESS_DAYS, LEDGER_KEY, LEDGER_SCHEMA
 from meterflow.operators.admission import admit_readings, window_labels
 from meterflow.operators.corrections import latest_versions, without_deliveries
-from meterflow.plans.billing import BillingStore, ReadingLog, restate_usage
+from meterflow.plans.billing import BillingStore, ReadingLog, add_to_ledger, restate_usage
 from meterflow.sources import tables
 from meterflow.sources.rewrites import finish_rewrites, rewrite_partitions
 
@@ -48,6 +48,20 @@ def apply_corrections(spark: SparkSession, store: BillingStore, deliveries: Data
     return hours
 
 
+def add_missed_deliveries(spark: SparkSession, store: BillingStore, deliveries: DataFrame) -> list[str]:
+    """Store the readings of files that no run has read, and restate the totals.
+
+    What is stored already stays as it is, so adding the same deliveries again changes
+    nothing. Refused deliveries are left out. Returns the recording hours that were restated.
+    """
+    admitted = admit_readings(deliveries)
+    hours = _hours_of(admitted)
+    if hours:
+        add_to_ledger(spark, store, admitted, hours, LEDGER_KEY)
+        restate_usage(spark, store, hours)
+    return hours
+
+
 def withdraw_deliveries(
     spark: SparkSession, store: BillingStore, log: ReadingLog, opening: DataFrame, start: datetime | str, end: datetime | str
 ) -> list[str]:

@@ -761,3 +761,60 @@ SELECT meter_id, customer_id, holder, substr(recording_hour, 1, 7), COUNT(*),
        CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE)
 FROM held WHERE customer_id <> holder AND meter_id IS NOT NULL GROUP BY 1, 2, 3, 4"""
 )
+
+ACTIVE_CUSTOMERS_SQL = (
+    _KEYED_LEDGER
+    + """, dated AS (
+  SELECT DISTINCT customer_id, CAST(substr(recording_hour, 1, 10) AS DATE) AS day FROM stored
+), days AS (
+  SELECT CAST(substr(recording_hour, 1, 10) AS DATE) AS day, COUNT(*) AS readings FROM stored GROUP BY 1
+)
+SELECT strftime(days.day, '%Y-%m-%d') AS usage_day,
+       CAST(COUNT(DISTINCT customer_id) FILTER (dated.day = days.day) AS DOUBLE) AS customers_1_day,
+       CAST(COUNT(DISTINCT customer_id) FILTER (dated.day > days.day - 7) AS DOUBLE) AS customers_7_days,
+       CAST(COUNT(DISTINCT customer_id) AS DOUBLE) AS customers_30_days, ANY_VALUE(readings) AS readings
+FROM days JOIN dated ON dated.day <= days.day AND dated.day > days.day - 30
+GROUP BY days.day"""
+)
+
+EXPECTED_BILLS_SQL = (
+    _KEYED
+    + """, sent AS (
+  SELECT *, date_diff('hour', strptime(recording_hour, '%Y-%m-%d-%H'), strptime(ingestion_hour, '%Y-%m-%d-%H')) AS delay
+  FROM (SELECT * FROM firsts WHERE ingestion_hour < '2026-01-01-00') ANTI JOIN opening USING (recording_hour, record_id)
+), known AS (SELECT delay FROM sent WHERE recording_hour >= '2025-11-17-00' AND recording_hour < '2025-12-24-00'
+), ages AS (
+  SELECT DISTINCT recording_hour,
+         date_diff('hour', strptime(recording_hour, '%Y-%m-%d-%H'), TIMESTAMP '2026-01-01') AS age FROM sent
+), shares AS (
+  SELECT recording_hour, (SELECT AVG(CASE WHEN delay < age THEN 1.0 ELSE 0.0 END) FROM known) AS share FROM ages
+), used AS (
+  SELECT customer_id, recording_hour, usage_gallons, COALESCE(NULLIF(share, 0), 1) AS share FROM sent JOIN shares USING (recording_hour)
+  UNION ALL SELECT customer_id, recording_hour, usage_gallons, 1 FROM opening
+)
+SELECT customer_id, CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE), SUM(usage_gallons / share)
+FROM used WHERE recording_hour LIKE '2025-12%' GROUP BY 1"""
+)
+
+MISSED_FILES_SQL = (
+    _KEYED
+    + """, landed AS (SELECT source_file, MIN(landed_at) AS landed_at FROM file_landings GROUP BY 1
+), read_files AS (
+  SELECT DISTINCT source_file FROM (SELECT DISTINCT source_file, t FROM raw WHERE t IS NOT NULL) JOIN landed USING (source_file)
+  JOIN run_windows ON landed_at <= requested_at AND t >= date_trunc('hour', window_start AT TIME ZONE 'UTC')
+                  AND t < date_trunc('hour', window_end AT TIME ZONE 'UTC')
+), deliveries AS (
+  SELECT c.* EXCLUDE (reason, t, rt, source_file), strftime(rt, '%Y-%m-%d-%H') AS recording_hour, r.source_file IS NULL AS missed
+  FROM classified c LEFT JOIN read_files r USING (source_file) WHERE reason IS NULL
+), stored AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY recording_hour, record_id ORDER BY missed, ingestion_hour, recording_time,
+             usage_gallons, customer_id, meter_id NULLS FIRST) AS rn
+    FROM deliveries ANTI JOIN opening USING (recording_hour, record_id)) WHERE rn = 1
+  UNION ALL BY NAME SELECT *, false AS missed FROM opening
+)
+SELECT customer_id, substr(recording_hour, 1, 7) AS usage_month, COUNT(*) FILTER (missed) AS added_readings,
+       CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) FILTER (NOT missed) AS DOUBLE),
+       CAST(SUM(CAST(usage_gallons AS DECIMAL(38, 6))) AS DOUBLE)
+FROM stored GROUP BY 1, 2 HAVING COUNT(*) FILTER (missed) > 0"""
+)

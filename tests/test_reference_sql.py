@@ -12,6 +12,7 @@ from meterflow.streaming import jobs as stream_jobs
 
 TABLES = (
     "meter_readings", "usage_ledger", "reading_lines", "run_windows", "events", "relayed_readings", "meter_assignments",
+    "file_landings",
 )
 
 CASES = {
@@ -69,13 +70,15 @@ CASES = {
     ),
     "withdraw_deliveries": (correction_jobs.withdraw_deliveries, ref.WITHDRAWN_DAY_SQL),
     "ledger_compaction": (correction_jobs.ledger_compaction, ref.COMPACTED_HOURS_SQL),
+    "expected_final_bills": (correction_jobs.expected_final_bills, ref.EXPECTED_BILLS_SQL),
+    "recover_missed_files": (correction_jobs.recover_missed_files, ref.MISSED_FILES_SQL),
 }
 
 # Jobs that write stores run on the small tables only, to keep the suite short.
 WRITING = {
     "quarantine_rejects", "scheduled_replay", "hourly_billing_run", "create_ledger", "insert_missing",
     "replace_hours", "replace_from", "read_hours", "land_readings", "ledger_rebuild_with_corrections",
-    "withdraw_deliveries", "ledger_compaction",
+    "withdraw_deliveries", "ledger_compaction", "recover_missed_files",
 }
 
 SLOW_CASES = {

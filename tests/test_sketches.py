@@ -3,13 +3,15 @@
 import math
 from collections import defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from meterflow.functions import parse_hour_label
 from meterflow.operators.admission import admitted
 from meterflow.operators import rollup
-from meterflow.plans import jobs
+from meterflow.plans import correction_jobs, jobs
+from meterflow.plans.reference_sql import ACTIVE_CUSTOMERS_SQL
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -78,3 +80,17 @@ def test_partition_inventory_counts_every_ledger_row(spark, folder):
     expected = {r.recording_hour: r["count"] for r in ledger.groupBy("recording_hour").count().collect()}
     assert {r.recording_hour: r.row_count for r in inventory} == expected
     assert all(r.file_count >= 1 for r in inventory)
+
+
+def test_active_customers_within_two_percent(spark, folder):
+    got = {r.usage_day: r for r in correction_jobs.rolling_active_customers(spark, folder).collect()}
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for table in ("meter_readings", "usage_ledger"):
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    exact = con.sql(ACTIVE_CUSTOMERS_SQL).fetchall()
+    assert set(got) == {row[0] for row in exact}
+    for day, *customers, readings in exact:
+        assert got[day].readings == readings
+        estimates = (got[day].customers_1_day, got[day].customers_7_days, got[day].customers_30_days)
+        assert all(abs(e - c) <= 0.02 * c for e, c in zip(estimates, customers))
