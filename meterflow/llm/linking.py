@@ -51,6 +51,7 @@ def connect(
     space: Workspace,
     tries: int = 3,
     rounds: int = 3,
+    bounded: Callable[[DataFrame], tuple[DataFrame, Callable[[str, str], Column]]] | None = None,
 ) -> DataFrame:
     """Components of the nodes that share a ``key`` and whose link ``confirm`` upholds.
 
@@ -65,6 +66,11 @@ def connect(
     What may still be missing is a link between two components that share a key,
     so in the end all such pairs are tried. Members of one component are never
     paired with each other.
+
+    ``bounded`` can spare most of these pairs. It takes nodes with their ``component``
+    and returns those that may be linked with another component, with a column
+    ``bound``, and a test of two such columns, given by name, that holds for every
+    pair truly linked.
     """
     members = space.save(members, "members")
     labels = None
@@ -87,12 +93,18 @@ def connect(
     placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main <> last")
     placed = space.save(placed.join(mixed.select("key", "main"), "key"), "mixed")
-    other = placed.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "sketch")))
+    possible = F.lit(True)
+    if bounded:
+        able, test = bounded(placed.select("node", "component").distinct())
+        placed = space.save(placed.join(able.select("node", "bound"), "node"), "able")
+        possible = test("bound", "bound_b")
+    other = placed.select("key", *(F.col(c).alias(f"{c}_b") for c in placed.columns if c not in ("key", "main")))
     apart = (
         (placed["key"] == other["key"])
         & (placed["component"] != F.col("component_b"))
         # If neither is in the key's main component, the pair is met from both sides: once is enough.
         & ((F.col("component_b") == F.col("main")) | (placed["node"] < F.col("node_b")))
+        & possible
         & (distance(placed["sketch"], F.col("sketch_b")) <= farthest)
     )
     pairs = placed.where("component <> main").join(other, apart).select(F.col("node").alias("a"), F.col("node_b").alias("b"))

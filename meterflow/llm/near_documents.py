@@ -16,7 +16,7 @@ copies aren't compared with each other.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -153,6 +153,36 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary")
 
 
+def shared_shingles(nodes: DataFrame, texts: DataFrame, percent: int, space: Workspace) -> tuple[DataFrame, Callable[[str, str], Column]]:
+    """Which ``nodes`` can be linked with another ``component``, judged by the shingles that several components hold.
+
+    Two sets of different components have in common at most what either shares with any
+    other component. That is exact, costs one row for each shingle, and rules out most
+    texts that have a passage in common with many others but go on differently.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, component, text in zip(*(batch[c].to_pylist() for c in ("node", "component", "text"))):
+                shingles = shingle_set(text)
+                for at in range(0, len(shingles), 1 << 16):
+                    some = shingles[at : at + (1 << 16)].view(np.int64)
+                    same = [pa.repeat(pa.scalar(x, kind), len(some)) for x, kind in ((node, pa.binary()), (component, pa.int64()), (len(shingles), pa.int64()))]
+                    yield pa.RecordBatch.from_arrays([*same, pa.array(some)], names=["node", "component", "size", "shingle"])
+
+    held = nodes.select("node", F.xxhash64("component").alias("component")).join(texts, "node").select("node", "component", "text")
+    held = space.save(held.mapInArrow(spread, "node binary, component long, size long, shingle long"), "shingles")
+    several = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    counts = held.join(several.select("shingle"), "shingle").groupBy("node", "size").agg(F.count("*").alias("shared"))
+    able = counts.where(100 * F.col("shared") >= percent * F.col("size")).select("node", F.struct("size", "shared").alias("bound"))
+
+    def test(a: str, b: str) -> Column:
+        both = F.least(f"{a}.shared", f"{b}.shared")
+        return 100 * both >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size") - both)
+
+    return able, test
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Groups of documents (``doc_id``, ``text``) linked by a similarity of ``percent`` % or more.
 
@@ -177,6 +207,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         FARTHEST,
         lambda pairs: confirmed(pairs, texts, percent),
         space,
+        bounded=lambda nodes: shared_shingles(nodes, texts, percent, space),
     )
     linked = rows.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
     group = F.coalesce("component", "node")
