@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from meterflow.llm import linking
 from meterflow.llm.lines import near_lines, without_near_lines
 from meterflow.llm.near_documents import near_duplicates, one_of_each_group
 from meterflow.llm.near_vectors import near_vectors
@@ -172,3 +173,26 @@ def test_all_of_a_few_vectors_are_found(spark):
     assert {r.vec_id for r in got} == set(range(1, 16)) and max(got, key=lambda r: r["rank"]).vec_id == 15
 
 
+
+
+def test_links_between_components_are_found_in_blocks(spark, monkeypatch):
+    # Made up: sets just under and just over the limit, under keys that fill several blocks.
+    pick = np.random.default_rng(5)
+    sets = [set(range(40)) - set(pick.choice(40, 4, replace=False).tolist()) | {100 * i + 1000 + j for j in range(3)} for i in range(60)]
+    sets += [{*s, 7000 + i} for i, s in enumerate(sets[:10])]
+    rows = [(key, i, i // 2, len(s), sorted(s)) for key in (1, 2) for i, s in enumerate(sets)]
+    monkeypatch.setattr(linking, "BLOCK", 8 * linking.LEAST)
+    monkeypatch.setattr(linking, "WIDTH", 16)
+
+    def content(table):
+        lists = table["content"].combine_chunks()
+        counts = np.diff(lists.offsets.to_numpy())
+        return lists.flatten().to_numpy(), counts, counts
+
+    members = spark.createDataFrame(rows, "key long, node long, component long, weight long, content array<long>")
+    found = [(r.a, r.b) for r in linking.links_in_blocks(members.select("key", "node", "component"), members.where("key = 1").drop("key", "component"), 75, content).collect()]
+    linked = {(a, b) for a in range(70) for b in range(70) if a // 2 != b // 2 and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    want, got = (_smallest(range(70), lambda a, b, links=links: (a, b) in links or (b, a) in links) for links in (linked, set(found)))
+    assert got == want and len(set(want.values())) > 5
+    # Joined, not listed: no more rows than members of all blocks.
+    assert len(found) <= 70 * 2 * 9
