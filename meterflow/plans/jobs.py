@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -344,9 +345,12 @@ def insert_missing(spark, sf_dir):
     """Merge a batch into the stored ledger twice; the second merge adds nothing."""
     path = work_dir(spark, "insert-missing") + "/ledger"
     tables.write_partitioned(_ledger(spark, sf_dir), path, "append")
-    batch = _batch(spark, sf_dir)
-    for _ in range(2):
-        tables.insert_missing(spark, batch, path, LEDGER_SCHEMA)
+    batch = _batch(spark, sf_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(2):
+            tables.insert_missing(spark, batch, path, LEDGER_SCHEMA)
+    finally:
+        batch.unpersist()
     return tables.read_table(spark, path, LEDGER_SCHEMA).select(*ledger_ops.LEDGER_COLUMNS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from meterflow.model import LEDGER_SCHEMA
 from meterflow.operators.ledger import batch_readings, unseen_readings
+from meterflow.plans import jobs
 from meterflow.plans.billing import BillingStore, seed_store
 from meterflow.sources.jsonl import land_readings, read_readings
 from tests.conftest import DELIVERY_DDL, delivery
@@ -51,3 +52,11 @@ def test_landed_files_are_compressed(spark, tmp_path):
     files = list(tmp_path.glob("ingestion_hour=*/part-*"))
     assert files and all(f.suffix == ".gz" for f in files)
     assert read_readings(spark, str(tmp_path)).count() == 8
+
+
+def test_a_batch_merged_twice_is_computed_once(spark, tmp_path, monkeypatch):
+    batch_readings(_deliveries(spark)).write.parquet(f"{tmp_path}/usage_ledger.parquet")
+    # Ids that differ whenever they are computed would be unseen again in the second merge.
+    new_id = F.udf(lambda: str(random.random()), "string").asNondeterministic()
+    monkeypatch.setattr(jobs, "_batch", lambda spark, folder: batch_readings(_deliveries(spark)).withColumn("record_id", new_id()))
+    assert jobs.insert_missing(spark, str(tmp_path)).count() == 16
