@@ -5,6 +5,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from meterflow.llm import byte_pairs
 from meterflow.llm.byte_pairs import PATTERN, ByteLevelBPE, merge_by_rank, read_ranks
 from meterflow.llm.packing import pack_documents, pack_lengths
 from meterflow.llm.token_files import TokenFiles, decode_levels, encode_levels, token_at, write_token_files
@@ -106,3 +107,17 @@ def test_whole_texts_have_the_ids_of_tiktoken():
     plain = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     ids = [np.frombuffer(x, ID_TYPE).tolist() for x in ByteLevelBPE(ranks).encode(TEXTS)]
     assert ids == [plain.encode_ordinary(text) for text in TEXTS]
+
+
+def test_new_neighbours_are_judged_without_merging_their_bytes_again(monkeypatch):
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    bpe = ByteLevelBPE(ranks)
+    merged = []
+    monkeypatch.setattr(byte_pairs, "merge_by_rank", lambda piece, *rest: merged.append(piece) or merge_by_rank(piece, *rest))
+    syllables = ["th", "ing", "er", "on", "sh", "at", "ble", "wh"]
+    # Made-up words: every order of three syllables.
+    words = [a + b + c for a in syllables for b in syllables for c in syllables]
+    plain = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = " ".join(words)
+    assert np.frombuffer(bpe.encode([text])[0], ID_TYPE).tolist() == plain.encode_ordinary(text)
+    assert len(merged) == len(set(merged)) and all(piece in ranks for piece in merged)
