@@ -129,27 +129,31 @@ def append_first_seen(spark: SparkSession, batch: DataFrame, path: str, batch_id
     the session's time zone. Returns the recording hours of all admitted rows,
     stored before or not, so a replay restates them too.
     """
-    rows = with_recording_hour(admitted(batch)).withColumn("batch_id", F.lit(str(batch_id)))
-    rows = rows.select(*DEDUP_SCHEMA.fieldNames()).persist()
+    stored = [c for c in DEDUP_SCHEMA.fieldNames() if c != "batch_id"]
+    rows = with_recording_hour(admitted(batch)).select(*stored).persist()
     try:
         hours = sorted(r[0] for r in rows.select("recording_hour").distinct().collect())
         if not hours:
             return []
-        new = dedup_readings(rows, ["record_id"])
+        # The hour follows from the time, so it needn't be shuffled with it.
+        new = with_recording_hour(dedup_readings(rows.drop("recording_hour"), ["record_id"]))
         if bounds := _state_hours(spark, path, batch_id):
             state = tables.read_hours(spark, path, DEDUP_SCHEMA, *bounds)
             state = state.where(F.col("batch_id").cast("long") < batch_id)
             new = new.join(state.select("record_id"), "record_id", "left_anti")
         (
-            new.select(*DEDUP_SCHEMA.fieldNames())
+            new.select(*stored)
             .hint("rebalance", "recording_hour")
+            .withColumn("batch_id", F.lit(str(batch_id)))
+            .select(*DEDUP_SCHEMA.fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy("recording_hour", "batch_id")
             .parquet(path)
         )
-        progress = rows.groupBy("batch_id").agg(F.max("recording_time").alias("newest_event"))
-        tables.write_partitioned(progress.select("newest_event", "batch_id"), f"{path}_progress", "overwrite", "batch_id")
+        progress = rows.agg(F.max("recording_time").alias("newest_event")).withColumn("batch_id", F.lit(str(batch_id)))
+        tables.write_partitioned(progress, f"{path}_progress", "overwrite", "batch_id")
         return hours
     finally:
         rows.unpersist()

@@ -9,6 +9,7 @@ from meterflow.operators.ledger import batch_readings, unseen_readings
 from meterflow.plans import jobs
 from meterflow.plans.billing import BillingStore, seed_store
 from meterflow.sources.jsonl import land_readings, read_readings
+from meterflow.streaming.ingest import append_first_seen
 from tests.conftest import DELIVERY_DDL, delivery
 
 
@@ -60,3 +61,10 @@ def test_a_batch_merged_twice_is_computed_once(spark, tmp_path, monkeypatch):
     new_id = F.udf(lambda: str(random.random()), "string").asNondeterministic()
     monkeypatch.setattr(jobs, "_batch", lambda spark, folder: batch_readings(_deliveries(spark)).withColumn("record_id", new_id()))
     assert jobs.insert_missing(spark, str(tmp_path)).count() == 16
+
+
+def test_streamed_readings_are_stored_as_small_as_the_ledger(spark, tmp_path):
+    assert append_first_seen(spark, _deliveries(spark), f"{tmp_path}/dedup", 4) == ["2025-12-01-10"]
+    files = list(tmp_path.glob("dedup/recording_hour=*/batch_id=4/part-*"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+    assert spark.read.parquet(f"{tmp_path}/dedup").count() == 8
