@@ -81,24 +81,40 @@ def restated_totals(changes: DataFrame, since: str) -> DataFrame:
 
     ``changes`` (see ``usage_changes``) must hold every change to the months concerned.
     A day's changes move all later hours of their month, by the sum of what was added
-    up to each hour. So each day is paired with the customer's hours from its earliest
-    change on, and two running sums follow: over hours within a day, then over days
-    within an hour. Both stay within one customer's month.
+    up to each hour. So each hour is paired with the days whose earliest change it isn't
+    before, and two running sums follow: over hours within a day, then over days within
+    an hour. Both stay within one customer's month, so the changes are dealt out by it
+    once and the many pairs never leave their task. Days before ``since`` count as one.
     """
     month = ["customer_id", "usage_month"]
-    dated = changes.withColumn("usage_month", month_of(F.col("recording_hour")))
-    days = dated.groupBy(*month, "batch_day").agg(F.min("recording_hour").alias("from_hour"))
-    hours = dated.groupBy(*month, "recording_hour").agg(F.min("batch_day").alias("stored_on"))
-    added = dated.select(*month, "recording_hour", "batch_day", F.col("usage_gallons").alias("added"))
+    day = F.when(F.col("batch_day") >= since, F.col("batch_day")).otherwise("")
+    volume = F.col("usage_gallons")
+    added = (
+        changes.select("customer_id", "recording_hour", day.alias("batch_day"), "usage_gallons")
+        .withColumn("usage_month", month_of(F.col("recording_hour")))
+        .repartition(*month)
+        .groupBy(*month, "recording_hour", "batch_day")
+        .agg(F.sum(exact(volume)).alias("added"), F.sum(beyond_exact(volume)).alias("added_rest"))
+    )
+    begins = F.row_number().over(Window.partitionBy(*month, "batch_day").orderBy("recording_hour")) == 1
+    until_hour = Window.partitionBy(*month).orderBy("recording_hour").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     moved = (
-        days.join(hours, month)
-        .where(F.col("recording_hour") >= F.col("from_hour"))
-        .join(added, [*month, "recording_hour", "batch_day"], "left")
+        added.withColumn("begins", F.when(begins, F.col("batch_day")))
+        .withColumn("days", F.collect_list("begins").over(until_hour))
+        .groupBy(*month, "recording_hour")
+        .agg(
+            F.first("days").alias("days"),
+            F.min("batch_day").alias("stored_on"),
+            F.map_from_entries(F.collect_list(F.struct("batch_day", F.struct("added", "added_rest")))).alias("by_day"),
+        )
+        .select(*month, "recording_hour", "stored_on", "by_day", F.explode("days").alias("batch_day"))
+        .withColumn("new", F.col("by_day")[F.col("batch_day")])
+        .select(*month, "recording_hour", "stored_on", "batch_day", "new.added", "new.added_rest")
     )
     by_hour = Window.partitionBy(*month, "batch_day").orderBy("recording_hour")
     by_day = Window.partitionBy(*month, "recording_hour").orderBy("batch_day")
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    shift, rest = F.sum(exact(F.col("added"))), F.sum(beyond_exact(F.col("added")))
+    shift, rest = F.sum("added"), F.sum("added_rest")
     zero = F.lit(0).cast(EXACT_TYPE)
     totals = moved.select(
         "*",

@@ -20,7 +20,7 @@ from meterflow.functions import exact_sum, month_of, parse_hour_label
 from meterflow.model import LATENESS_DAYS, LEDGER_KEY, LEDGER_SCHEMA
 from meterflow.operators.admission import admit_readings
 from meterflow.operators.dated import restated_totals, usage_changes
-from meterflow.operators.ledger import LEDGER_COLUMNS, dedup_readings, unseen_readings
+from meterflow.operators.ledger import LEDGER_COLUMNS, compact_ids, dedup_readings, unseen_readings
 from meterflow.operators.rollup import month_to_date
 from meterflow.plans.billing import ReadingLog
 from meterflow.sources import tables
@@ -108,7 +108,7 @@ def add_days(spark: SparkSession, store: AuditedStore, log: ReadingLog, first: s
     readings = log.window(f"{first}-00", f"{_days_before(last, -1)}-00")
     # A reading can be sent again for a week, so only days since then can hold it already.
     recent = (F.col(DAY) == OPENING) | F.col(DAY).between(_days_before(first, LATENESS_DAYS + 2), _days_before(first, 1))
-    new = unseen_readings(dedup_readings(admit_readings(readings), LEDGER_KEY), store.ledger(spark).where(recent))
+    new = unseen_readings(dedup_readings(compact_ids(admit_readings(readings)), LEDGER_KEY), store.ledger(spark).where(recent))
     store.write(new.withColumn(DAY, F.substring("ingestion_hour", 1, 10)), "ledger", DATED_LEDGER_SCHEMA)
     added = store.ledger(spark).where(F.col(DAY).between(first, last))
     store.write(usage_changes(added), "changes", CHANGES_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import exact_sum
 from meterflow.model import LEDGER_KEY, READING_FIELDS
-from meterflow.operators.ledger import LEDGER_COLUMNS
+from meterflow.operators.ledger import LEDGER_COLUMNS, compact_ids
 from meterflow.plans.billing import QUARANTINE_SCHEMA, BillingStore, JsonlLog, seed_store
 from meterflow.plans.jobs import USAGE_COLUMNS, read_input
 from meterflow.session import work_dir
@@ -125,7 +125,7 @@ def stream_late_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every month-to-date row that an ingestion day of the stream changed or added, before and after."""
     store = AuditedStore(work_dir(spark, "stream-audit-store"))
     ledger = read_input(spark, sf_dir, "usage_ledger").select(*LEDGER_COLUMNS)
-    store.open_with(ledger.dropDuplicates(list(LEDGER_KEY)))
+    store.open_with(compact_ids(ledger).dropDuplicates(list(LEDGER_KEY)))
     _stream_runs(
         spark, sf_dir, "stream-audit", lambda base: audit_handler(spark, store, JsonlLog(spark, f"{base}/raw"))
     )

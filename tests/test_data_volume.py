@@ -5,7 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from meterflow.model import LEDGER_SCHEMA
-from meterflow.operators.ledger import batch_readings, unseen_readings
+from meterflow.operators.dated import restated_totals
+from meterflow.operators.ledger import batch_readings, compact_ids, plain_ids, unseen_readings
 from meterflow.plans import jobs
 from meterflow.plans.billing import BillingStore, seed_store
 from meterflow.sources.jsonl import land_readings, read_readings
@@ -31,6 +32,35 @@ def test_stored_totals_come_from_the_stored_ledger(spark, tmp_path):
     assert stored == total
 
 
+def _shuffles(df):
+    """How often the rows of ``df`` are dealt out anew, where no table is small enough to be copied to all tasks."""
+    spark = df.sparkSession
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_compact_ids_are_small_and_restored_exactly(spark):
+    # Ids made up for this test: UUIDs, near misses of them, and texts around 16 bytes.
+    uuid = "18e0f54f-14bc-4e84-bc9f-c443711a0cea"
+    ids = [uuid, uuid.upper(), uuid + "\n", uuid[:-1], "", "r1", "a" * 15, "a" * 16, "a" * 15 + "\0", "a" * 17, "é" * 8, None]
+    compact = compact_ids(spark.createDataFrame([(x,) for x in ids], "record_id string"))
+    stored = [row[0] for row in compact.collect()]
+    assert len(stored[0]) == 16 and len({bytes(x) for x in stored if x is not None}) == len(ids) - 1
+    assert [row[0] for row in plain_ids(compact).collect()] == ids
+
+
+def test_restated_totals_deal_out_the_changes_once(spark):
+    changes = spark.createDataFrame([], "customer_id string, recording_hour string, usage_gallons double, batch_day string")
+    assert _shuffles(restated_totals(changes, "2025-12-01")) == 1
+
+
 def test_deduplicated_readings_are_not_shuffled_again_to_find_unseen_ones(spark, tmp_path):
     ledger = spark.createDataFrame([], LEDGER_SCHEMA)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
