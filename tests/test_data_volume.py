@@ -9,6 +9,7 @@ from meterflow.operators.dated import restated_totals
 from meterflow.operators.ledger import batch_readings, compact_ids, plain_ids, unseen_readings
 from meterflow.plans import jobs
 from meterflow.plans.billing import BillingStore, seed_store
+from meterflow.plans.replay import replay_schedule
 from meterflow.sources.jsonl import land_readings, read_readings
 from meterflow.streaming.ingest import append_first_seen
 from tests.conftest import DELIVERY_DDL, delivery
@@ -61,6 +62,13 @@ def test_restated_totals_deal_out_the_changes_once(spark):
     assert _shuffles(restated_totals(changes, "2025-12-01")) == 1
 
 
+def test_a_replayed_schedule_deals_out_the_deliveries_once(spark):
+    windows = spark.createDataFrame([], "run_id long, window_start timestamp, window_end timestamp")
+    replayed = replay_schedule(windows, _deliveries(spark), spark.createDataFrame([], LEDGER_SCHEMA))
+    # Both sides of the join with the schedule, its result, and the stored ledger's keys.
+    assert _shuffles(replayed) == 4
+
+
 def test_deduplicated_readings_are_not_shuffled_again_to_find_unseen_ones(spark, tmp_path):
     ledger = spark.createDataFrame([], LEDGER_SCHEMA)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
