@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import parse_hour_label
 from meterflow.model import LEDGER_KEY
-from meterflow.operators.ledger import LEDGER_COLUMNS, dedup_readings
+from meterflow.operators.ledger import LEDGER_COLUMNS, compact_ids, dedup_readings, plain_ids
 
 _PAYLOAD = ("recording_time", "usage_gallons", "customer_id", "meter_id")
 _USAGE_KEY = ["customer_id", "recording_hour"]
@@ -28,7 +28,8 @@ def latest_versions(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         deliveries.select(*LEDGER_KEY, hours_ago.alias("age"), *_PAYLOAD)
     )
     latest = F.min(F.struct("age", *_PAYLOAD)).alias("latest")
-    return versions.groupBy(*LEDGER_KEY).agg(latest).select(*LEDGER_KEY, "latest.*").select(*LEDGER_COLUMNS)
+    found = compact_ids(versions).groupBy(*LEDGER_KEY).agg(latest).select(*LEDGER_KEY, "latest.*")
+    return plain_ids(found.select(*LEDGER_COLUMNS))
 
 
 def without_deliveries(
@@ -40,10 +41,11 @@ def without_deliveries(
     of the ``others`` delivered it too, the first of those takes its place.
     """
     key = list(LEDGER_KEY)
+    stored, withdrawn, others, opening = map(compact_ids, (stored, withdrawn, others, opening))
     brought = withdrawn.select(*key).distinct().join(opening.select(*key), key, "left_anti")
     again = dedup_readings(others.join(brought, key, "left_semi"), key)
     kept = stored.select(*LEDGER_COLUMNS).join(brought, key, "left_anti")
-    return kept.unionByName(again.select(*LEDGER_COLUMNS))
+    return plain_ids(kept.unionByName(again.select(*LEDGER_COLUMNS)))
 
 
 def restated_usage(before: DataFrame, after: DataFrame) -> DataFrame:

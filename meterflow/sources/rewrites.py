@@ -83,7 +83,7 @@ def rewrite_partitions(
     """
     finish_rewrites(spark, path, schema)
     name = uuid.uuid4().hex
-    rows().select(*schema.fieldNames()).write.parquet(_beside(path, name))
+    rows().select(*schema.fieldNames()).write.option("compression", "zstd").parquet(_beside(path, name))
     written = spark.read.schema(schema).parquet(_beside(path, name))
     filled = {row[0] for row in written.select(HOUR).distinct().collect()}
     emptied = sorted(set(hours) - filled)

@@ -5,8 +5,10 @@ import random
 from pyspark.sql import functions as F
 
 from meterflow.model import LEDGER_SCHEMA
+from meterflow.operators.admission import admit_readings
+from meterflow.operators.corrections import latest_versions, without_deliveries
 from meterflow.operators.dated import restated_totals
-from meterflow.operators.ledger import batch_readings, compact_ids, plain_ids, unseen_readings
+from meterflow.operators.ledger import batch_readings, compact_ids, ledger_after, plain_ids, unseen_readings
 from meterflow.plans import jobs
 from meterflow.plans.billing import BillingStore, seed_store
 from meterflow.plans.replay import replay_schedule
@@ -69,6 +71,14 @@ def test_a_replayed_schedule_deals_out_the_deliveries_once(spark):
     assert _shuffles(replayed) == 4
 
 
+def test_ids_are_sent_as_bytes(spark):
+    stored, sent = spark.createDataFrame([], LEDGER_SCHEMA), admit_readings(_deliveries(spark))
+    for changed in (latest_versions(stored, sent), without_deliveries(stored, sent, sent, stored), ledger_after(_deliveries(spark), stored)):
+        assert dict(changed.dtypes)["record_id"] == "string"
+        plan = changed._jdf.queryExecution().optimizedPlan().toString()
+        assert "unhex(" in plan
+
+
 def test_deduplicated_readings_are_not_shuffled_again_to_find_unseen_ones(spark, tmp_path):
     ledger = spark.createDataFrame([], LEDGER_SCHEMA)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
