@@ -28,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from meterflow.functions import hour_label, month_end_label, month_start_label
 from meterflow.model import CUMULATIVE_SCHEMA, HOURLY_SCHEMA, LEDGER_SCHEMA, RAW_SCHEMA
 from meterflow.operators.admission import ingestion_window, window_labels, with_reject_reason
-from meterflow.operators.ledger import LEDGER_COLUMNS, dedup_readings
+from meterflow.operators.ledger import LEDGER_COLUMNS, compact_ids, dedup_readings
 from meterflow.operators.rollup import hourly_usage, month_to_date
 from meterflow.sources import tables
 from meterflow.sources.jsonl import read_readings
@@ -176,7 +176,7 @@ def add_to_ledger(
     keys: Sequence[str] = ("record_id",),
 ) -> None:
     """Stage 1: deduplicate admitted readings by ``keys`` and append the unseen ones."""
-    batch = dedup_readings(admitted, keys).select(*LEDGER_COLUMNS)
+    batch = dedup_readings(compact_ids(admitted), keys).select(*LEDGER_COLUMNS)
     tables.insert_missing(spark, batch, store.ledger, LEDGER_SCHEMA, hours)
 
 
@@ -193,7 +193,8 @@ def restate_usage(spark: SparkSession, store: BillingStore, hours: list[str]) ->
     time: the totals take the changed hours from there and the others as stored.
     """
     ledger = tables.read_hour_set(spark, store.ledger, LEDGER_SCHEMA, hours)
-    hourly_usage(ledger).select(*HOURLY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(store.restated)
+    summed = hourly_usage(ledger).select(*HOURLY_SCHEMA.fieldNames())
+    summed.write.mode("overwrite").option("compression", "zstd").parquet(store.restated)
     fresh = spark.read.schema(HOURLY_SCHEMA).parquet(store.restated)
     gone = sorted(set(hours) - {row[0] for row in fresh.select("recording_hour").distinct().collect()})
     stored = tables.read_hours(
