@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from meterflow.functions import exact_sum, hour_label, month_end_label, month_of, month_start_label
 from meterflow.model import HOURLY_SCHEMA, LEDGER_KEY, STREAM_WATERMARK
 from meterflow.operators.admission import admitted, with_recording_hour, with_reject_reason
-from meterflow.operators.ledger import dedup_readings
+from meterflow.operators.ledger import compact_ids, dedup_readings, plain_ids
 from meterflow.plans.billing import BillingStore, process_deliveries
 from meterflow.sources import tables
 from meterflow.sources.jsonl import LANDED_SCHEMA, with_source_file
@@ -136,14 +136,13 @@ def append_first_seen(spark: SparkSession, batch: DataFrame, path: str, batch_id
         if not hours:
             return []
         # The hour follows from the time, so it needn't be shuffled with it.
-        new = with_recording_hour(dedup_readings(rows.drop("recording_hour"), ["record_id"]))
+        new = with_recording_hour(dedup_readings(compact_ids(rows.drop("recording_hour")), ["record_id"]))
         if bounds := _state_hours(spark, path, batch_id):
             state = tables.read_hours(spark, path, DEDUP_SCHEMA, *bounds)
             state = state.where(F.col("batch_id").cast("long") < batch_id)
-            new = new.join(state.select("record_id"), "record_id", "left_anti")
+            new = new.join(compact_ids(state.select("record_id")), "record_id", "left_anti")
         (
-            new.select(*stored)
-            .hint("rebalance", "recording_hour")
+            plain_ids(new.select(*stored).hint("rebalance", "recording_hour"))
             .withColumn("batch_id", F.lit(str(batch_id)))
             .select(*DEDUP_SCHEMA.fieldNames())
             .write.mode("overwrite")
