@@ -19,7 +19,15 @@ from meterflow.operators.admission import admit_readings
 from meterflow.operators.completion import arrived_shares, expected_bills
 from meterflow.operators.corrections import restated_usage
 from meterflow.operators.dated import bills_by_cutoff, first_midnight_after
-from meterflow.operators.ledger import LEDGER_COLUMNS, batch_readings, dedup_readings, extend_ledger, unseen_readings
+from meterflow.operators.ledger import (
+    LEDGER_COLUMNS,
+    batch_readings,
+    compact_ids,
+    dedup_readings,
+    extend_ledger,
+    plain_ids,
+    unseen_readings,
+)
 from meterflow.operators.landings import files_read
 from meterflow.operators.rollup import monthly_bills
 from meterflow.plans import corrections
@@ -33,7 +41,7 @@ from meterflow.sources import tables
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The delivery log and the ledger stored before it."""
     ledger = read_input(spark, folder, "usage_ledger").select(*LEDGER_COLUMNS)
-    return read_input(spark, folder, "meter_readings"), ledger.dropDuplicates(list(LEDGER_KEY))
+    return read_input(spark, folder, "meter_readings"), plain_ids(compact_ids(ledger).dropDuplicates(list(LEDGER_KEY)))
 
 
 def ledger_rebuild_with_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +59,9 @@ def withdraw_deliveries(
     """Every total that changes when the deliveries of a faulty ingestion day are taken back."""
     readings, opening = _inputs(spark, folder)
     store = BillingStore(work_dir(spark, "withdrawn"))
-    seed_store(spark, store, extend_ledger(opening, batch_readings(readings, LEDGER_KEY)))
+    seed_store(spark, store, extend_ledger(opening, batch_readings(readings, LEDGER_KEY, compact=True)))
     before = f"{store.root}/before"
-    store.read_usage(spark).write.parquet(before)
+    store.read_usage(spark).write.option("compression", "zstd").parquet(before)
     corrections.withdraw_deliveries(spark, store, TableLog(readings), opening, start, end)
     return restated_usage(spark.read.parquet(before), store.read_usage(spark))
 
@@ -101,7 +109,7 @@ def bill_changes_by_cutoff(spark: SparkSession, folder: str, first_cutoff: str =
 
 
 def _stored(readings: DataFrame, opening: DataFrame) -> DataFrame:
-    return extend_ledger(opening, batch_readings(readings, LEDGER_KEY))
+    return extend_ledger(opening, batch_readings(readings, LEDGER_KEY, compact=True))
 
 
 def double_billed_readings(spark: SparkSession, folder: str) -> DataFrame:
