@@ -51,7 +51,7 @@ def _batch(spark, sf_dir):
 
 def _full_ledger(spark, sf_dir):
     """The stored ledger after one run over the whole delivery log."""
-    return ledger_ops.extend_ledger(_ledger(spark, sf_dir), _batch(spark, sf_dir))
+    return ledger_ops.ledger_after(_readings(spark, sf_dir), _ledger(spark, sf_dir))
 
 
 def _usage(ledger: DataFrame) -> DataFrame:
@@ -434,7 +434,7 @@ def late_restatement(spark, sf_dir, split="2025-12-20-00"):
     start, end = _whole_log_window(readings)
     run_window(spark, store, log, start, split)
     before = f"{store.root}/after_first_run"
-    store.read_usage(spark).write.parquet(before)
+    store.read_usage(spark).write.option("compression", "zstd").parquet(before)
     run_window(spark, store, log, split, end)
     old = spark.read.parquet(before).select(
         "customer_id", "recording_hour",
