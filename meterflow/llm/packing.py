@@ -33,6 +33,8 @@ PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
+#: What a task's word cache holds at most. Rare words make up most of the work, and more room finds more of them again.
+CACHE_BYTES = 160 << 20
 #: Sequence ids count from the task's number times this.
 SEQUENCES_PER_TASK = 1 << 33
 
@@ -164,7 +166,7 @@ def pack_documents(
     end = np.array([end_id], dtype=ID_TYPE).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = kept(("packing", definition), lambda: tokenizer_cache(definition))
+        cache = kept(("packing", definition), lambda: tokenizer_cache(definition, CACHE_BYTES))
         first = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         names: list[int | None] = []
         ids: list[bytes] = []
@@ -181,6 +183,7 @@ def pack_documents(
                     names, ids, held = [], [], 0
         if ids:
             yield from _packed(names, ids, window, first, with_ids)
+        cache.forget()
 
     return texts_of(docs).mapInArrow(pack, PIECES_SCHEMA if with_ids else PIECES_SCHEMA.removesuffix(", ids binary"))
 

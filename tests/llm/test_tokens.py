@@ -1,3 +1,4 @@
+import json
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from meterflow.llm import byte_pairs
 from meterflow.llm.byte_pairs import PATTERN, ByteLevelBPE, merge_by_rank, read_ranks
 from meterflow.llm.packing import pack_documents, pack_lengths
 from meterflow.llm.token_files import TokenFiles, decode_levels, encode_levels, token_at, write_token_files
-from meterflow.llm.word_cache import ID_TYPE, WordCache, tokenizer_cache, tokenizer_file
+from meterflow.llm.word_cache import ID_TYPE, WordCache, plain_words, tokenizer_cache, tokenizer_file
 
 # Made up: odd white space, marks, scripts, spelled-out special tokens and long runs.
 TEXTS = [
@@ -35,6 +36,22 @@ def test_cached_words_give_the_ids_of_whole_texts(name):
         assert [np.frombuffer(x, ID_TYPE).tolist() for x in cache.encode(TEXTS)] == [_ids(path, t) for t in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_runs_of_letters_are_merged_once(name):
+    path = tokenizer_file(name)
+    with open(path, encoding="utf-8") as f:
+        encode = plain_words(f.read())
+    # Made up: words that differ in their sign only, in case, and in letters of two bytes.
+    words = ["water", "water.", "Water,", "ÀÖØöøÿß!", "élève", "naïve?", "x", "Zz;", "WATER:", "unbelievably"]
+    assert [np.frombuffer(x, ID_TYPE).tolist() for x in encode(words)] == [_ids(path, " " + w) for w in words]
+
+
+def test_other_tokenizers_have_no_ready_made_pieces():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    assert plain_words(json.dumps(json.loads(definition) | {"normalizer": {"type": "NFD"}})) is None
+
+
 @pytest.mark.parametrize("lengths", [[1], [4096, 5000, 3], [3000] * 50, list(range(1, 400))])
 def test_packing_covers_every_token_once_without_padding(lengths):
     pieces = pack_lengths(np.array(lengths), 4096)
