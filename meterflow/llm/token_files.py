@@ -13,7 +13,6 @@ read. ``tokens`` holds the documents, ``parts`` the tokens before each part.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,7 +98,7 @@ class TokenFiles:
         """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids`` as bytes."""
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
                 lengths = batch["n_tokens"].to_pylist()
                 levels = zip(batch["chunks"].to_pylist(), batch["continued"].to_pylist(), lengths)
                 ids = [decode_levels(*x).astype(ID_TYPE).tobytes() for x in levels]
@@ -157,6 +156,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     names=[x.split()[0] for x in TOKENS_SCHEMA.split(", ")],
                 )
                 held += int(lengths.sum())
+        cache.forget()
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -173,14 +173,4 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every document's byte-level ids and reads them back: start, length and crc32 of each."""
     path = f"{Workspace(spark, 'token-files').root}"
     write_token_files(documents(spark, folder), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
-
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.array([zlib.crc32(x) for x in batch["ids"].to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["start"], batch["n_tokens"], sums],
-                names=["doc_id", "start", "n_tokens", "ids_crc32"],
-            )
-
-    read = TokenFiles(spark, path).documents()
-    return read.mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return TokenFiles(spark, path).documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from meterflow.llm import byte_pairs
 from meterflow.llm.byte_pairs import PATTERN, ByteLevelBPE, merge_by_rank, read_ranks
 from meterflow.llm.packing import pack_documents, pack_lengths
-from meterflow.llm.token_files import TokenFiles, decode_levels, encode_levels, token_at, write_token_files
+from meterflow.llm.token_files import TokenFiles, decode_levels, encode_levels, stored_documents, token_at, write_token_files
 from meterflow.llm.word_cache import ID_TYPE, WordCache, plain_words, tokenizer_cache, tokenizer_file
 
 # Made up: odd white space, marks, scripts, spelled-out special tokens and long runs.
@@ -101,6 +101,16 @@ def test_token_files_round_trip_in_document_order(spark, tmp_path):
     assert ids == {(15, 3): _ids(path, TEXTS[15])[3], (15, 10**6): None, (4, 0): _ids(path, TEXTS[4])[0]}
 
 
+def test_stored_ids_are_read_back_by_one_python_step(spark, tmp_path):
+    rows = [(i, t) for i, t in enumerate(TEXTS)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    stored = stored_documents(spark, str(tmp_path))
+    path = tokenizer_file("byte_bpe_50k.json")
+    want = {i: zlib.crc32(np.array([*_ids(path, t), 2], ID_TYPE).tobytes()) for i, t in rows}
+    assert {r.doc_id: r.ids_crc32 for r in stored.collect()} == want
+    assert stored._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_backtracking_reproduces_merges_and_text():
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     bpe = ByteLevelBPE(ranks)
