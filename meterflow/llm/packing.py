@@ -34,7 +34,7 @@ PIECES_SCHEMA = (
     "sequence_id long, offset long, ids binary"
 )
 #: What a task's word cache holds at most. Rare words make up most of the work, and more room finds more of them again.
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 96 << 20
 #: Sequence ids count from the task's number times this.
 SEQUENCES_PER_TASK = 1 << 33
 
